@@ -15,7 +15,7 @@ def prefixed_id(prefix: str, col: str | Column) -> Column:
 def two_decimals(col: str | Column) -> Column:
     """A number printed with exactly two decimals and no grouping; null prints 'None'."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.format_string("%.2f", F.round(c.cast("decimal(38,10)"), 2))
+    text = F.round(c.cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
     return F.coalesce(text, F.lit("None"))
 
 

@@ -33,7 +33,8 @@ def enrich_transactions(silver: DataFrame, behavior: DataFrame,
     The statistics side has one row per card; adaptive execution broadcasts
     it when it proves small and splits the hot card's partition otherwise.
     """
-    return silver.join(behavior.select(card, *BEHAVIOR_COLUMNS), card, "left")
+    joined = silver.join(behavior.select(card, *BEHAVIOR_COLUMNS), card, "left")
+    return joined.select(*silver.columns, *BEHAVIOR_COLUMNS)
 
 
 def _stats_from_sums(n, s1, s2):

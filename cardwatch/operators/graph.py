@@ -203,15 +203,20 @@ def top_components(card_graph: DataFrame, k: int = 20) -> DataFrame:
                       "component_id", "component_size")
 
 
-def large_components(card_graph: DataFrame, q: float = 0.95) -> DataFrame:
-    """Components larger (strictly) than the interpolated q-quantile of sizes.
+def size_cutoff(card_graph: DataFrame, q: float = 0.95) -> DataFrame:
+    """One row: the interpolated q-quantile of component sizes (one value per component).
 
-    The population is one size per distinct component. ``percentile`` keeps
-    a map of distinct sizes per partial aggregate, which stays small because
-    sizes repeat heavily; the one-row cutoff is broadcast.
+    ``percentile`` keeps a map of distinct sizes per partial aggregate, which
+    stays small because sizes repeat heavily.
     """
     comps = card_graph.select("component_id", "component_size").distinct()
-    cutoff = comps.agg(F.percentile(F.col("component_size"), F.lit(q)).alias("cutoff"))
-    return (comps.crossJoin(F.broadcast(cutoff))
+    return comps.agg(F.percentile(F.col("component_size"), F.lit(q)).cast("double")
+                     .alias("cutoff"))
+
+
+def large_components(card_graph: DataFrame, q: float = 0.95) -> DataFrame:
+    """Components larger (strictly) than the q-quantile of sizes; the cutoff is broadcast."""
+    comps = card_graph.select("component_id", "component_size").distinct()
+    return (comps.crossJoin(F.broadcast(size_cutoff(card_graph, q)))
                  .where(F.col("component_size") > F.col("cutoff"))
-                 .select("component_id", "component_size", F.col("cutoff").cast("double")))
+                 .select("component_id", "component_size", "cutoff"))
