@@ -14,8 +14,9 @@ from cardwatch.functions.rules import Rule, drop_rules_predicate, transaction_ru
 
 # Arrival order: earliest landing time first. The remaining fields only make
 # the choice among distinct rows landed at the same instant deterministic.
-ARRIVAL_ORDER = ["landed_at", "TransactionDT", "TransactionAmt", "card1", "addr1",
-                 "P_emaildomain", "merchant_category"]
+ARRIVAL_ORDER = ["landed_at", "TransactionDT", "TransactionAmt", "ProductCD", "card1", "card4",
+                 "card6", "addr1", "addr2", "dist1", "P_emaildomain", "R_emaildomain",
+                 "merchant_category", "isFraud"]
 
 
 def first_by_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

@@ -14,8 +14,10 @@ deduplicated AS (
     SELECT *, row_number() OVER (
       PARTITION BY TransactionID
       ORDER BY landed_at, TransactionDT NULLS FIRST, TransactionAmt NULLS FIRST,
-               card1 NULLS FIRST, addr1 NULLS FIRST, P_emaildomain NULLS FIRST,
-               merchant_category NULLS FIRST) AS rn
+               ProductCD NULLS FIRST, card1 NULLS FIRST, card4 NULLS FIRST, card6 NULLS FIRST,
+               addr1 NULLS FIRST, addr2 NULLS FIRST, dist1 NULLS FIRST,
+               P_emaildomain NULLS FIRST, R_emaildomain NULLS FIRST,
+               merchant_category NULLS FIRST, isFraud NULLS FIRST) AS rn
     FROM txn_landing WHERE TransactionID IS NOT NULL)
   WHERE rn = 1)"""
 

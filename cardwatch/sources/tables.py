@@ -34,7 +34,9 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header; types come from ``schema`` or, when absent, inference."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+                  .option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -51,7 +53,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; multi-line text is quoted so it reads back intact."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("quoteAll", True).csv(path))
+       .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def landing_columns_unchanged(df: DataFrame) -> DataFrame:
