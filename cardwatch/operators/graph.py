@@ -103,23 +103,25 @@ def propagate_rounds(edges: DataFrame, rounds: int,
     return labels.select("id", "label")
 
 
-def convergence_trace(edges: DataFrame, rounds: int = 12) -> DataFrame:
-    """Distinct labels and changed vertices after each propagation round."""
-    parts: list[DataFrame] = []
-
-    def record(i: int, labels: DataFrame) -> None:
-        parts.append(labels.agg(
-            F.lit(i).cast("int").alias("round"),
-            F.count_distinct("label").alias("distinct_labels"),
-            F.count_if(F.col("label") != F.col("prev_label")).alias("changed_vertices")))
-
-    propagate_rounds(edges, rounds, record)
+def trace_rows(rounds: list[DataFrame]) -> DataFrame:
+    """Distinct labels and changed vertices of each round's ``id, label, prev_label`` frame."""
+    parts = [labels.agg(F.lit(i).cast("int").alias("round"),
+                        F.count_distinct("label").alias("distinct_labels"),
+                        F.count_if(F.col("label") != F.col("prev_label")).alias("changed_vertices"))
+             for i, labels in enumerate(rounds, start=1)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def convergence_trace(edges: DataFrame, rounds: int = 12) -> DataFrame:
+    """Distinct labels and changed vertices after each propagation round."""
+    kept: list[DataFrame] = []
+    propagate_rounds(edges, rounds, lambda i, labels: kept.append(labels))
+    return trace_rows(kept)
+
+
 def _adjacency(pairs: DataFrame) -> DataFrame:
     """Both directions of an undirected pair list, without self-loops."""
     return (pairs.select(F.col("u"), F.col("v"))

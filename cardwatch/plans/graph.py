@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import graph
-from cardwatch.plans.workspace import ENRICHMENT_ROUNDS, Workspace
+from cardwatch.plans.workspace import Workspace
 from cardwatch.session import scratch_path
 
 
@@ -28,7 +28,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct labels and changed vertices after each of the job's rounds."""
-    return graph.convergence_trace(Workspace.of(spark, data_dir).edges(), ENRICHMENT_ROUNDS)
+    return Workspace.of(spark, data_dir).enrichment_trace()
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,22 @@ class Workspace:
         return self._memo("edges", lambda: graph.card_entity_edges(self.silver()))
 
     def enrichment_labels(self) -> DataFrame:
-        """Labels after the scheduled job's fixed number of propagation rounds."""
-        return self._memo("labels_fixed_rounds",
-                          lambda: graph.propagate_rounds(self.edges(), ENRICHMENT_ROUNDS))
+        """Labels after the scheduled job's fixed number of propagation rounds.
+
+        Each round's checkpointed labels are kept for the convergence trace.
+        """
+        def build():
+            rounds: list[DataFrame] = []
+            final = graph.propagate_rounds(self.edges(), ENRICHMENT_ROUNDS,
+                                           lambda i, labels: rounds.append(labels))
+            self._objects["enrichment_rounds"] = rounds
+            return final
+        return self._memo("labels_fixed_rounds", build)
+
+    def enrichment_trace(self) -> DataFrame:
+        """Distinct labels and changed vertices after each enrichment round."""
+        self.enrichment_labels()
+        return graph.trace_rows(self._objects["enrichment_rounds"])
 
     def enrichment_card_graph(self) -> DataFrame:
         return self._memo("card_graph_fixed_rounds", lambda: graph.card_graph_features(
