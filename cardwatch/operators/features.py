@@ -97,6 +97,14 @@ def review_queue(features: DataFrame, ratio: float = 2.0, limit: int = 50) -> Da
                       "card1", "TransactionAmt", "avg_amt", "component_size")
 
 
+def risk_flags(scored: DataFrame, threshold: float, score: str = "probability") -> DataFrame:
+    """Scored rows above ``threshold``: the transactions sent to investigation.
+
+    Works on a batch or a streaming DataFrame (a stateless filter).
+    """
+    return scored.where(F.col(score) > F.lit(threshold))
+
+
 def new_flags(features: DataFrame, investigated: DataFrame, ratio: float = 2.0,
               investigated_key: str = "transaction_id") -> DataFrame:
     """Flagged rows not yet investigated (anti join against the investigated ids)."""

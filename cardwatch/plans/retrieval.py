@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import graph, investigation, retrieval
-from cardwatch.operators.features import lookup_rows
+from cardwatch.operators.features import lookup_rows, risk_flags
 from cardwatch.plans.features import requested_ids
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import materialize, scratch_path
@@ -192,7 +192,7 @@ def agent_trigger_new_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardwatch.plans.model import score_requests_by_key
     ws = Workspace.of(spark, data_dir)
     scores = score_requests_by_key(spark, data_dir)
-    risky = (scores.where(F.col("probability") > RISK_THRESHOLD)
+    risky = (risk_flags(scores, RISK_THRESHOLD)
                    .select(F.col("TransactionID").alias("transaction_id")).distinct())
     done = ws.table("agent_summaries").select("transaction_id")
     todo = risky.join(done, "transaction_id", "left_anti")

@@ -64,3 +64,22 @@ def test_approximate_search_recall(spark, small_dir):
     assert len(exact & got) >= 0.9 * len(exact)
     assert all(r.query_id != r.hit_id for r in approx)
     assert len(got) == len(approx)
+
+
+def test_text_files_become_corpus_rows(spark, tmp_path):
+    # Made-up policy files for the test.
+    (tmp_path / "policy_a.md").write_text("line one\nline two\n")
+    (tmp_path / "policy_b.txt").write_text("other")
+    rows = {r.doc_name: r.chunk_text for r in corpus.read_documents(spark, str(tmp_path)).collect()}
+    assert rows == {"policy_a": "line one\nline two\n", "policy_b": "other"}
+
+
+def test_caller_encoder_replaces_lexical_one(spark):
+    import pandas as pd
+
+    def length_encoder(texts: pd.Series) -> pd.Series:
+        return texts.fillna("").map(lambda t: [float(len(t)), 1.0])
+
+    df = spark.createDataFrame([(1, "abc"), (2, None)], "id long, text string")
+    out = {r.id: r.embedding for r in retrieval.embed_text(df, "id", "text", encoder=length_encoder).collect()}
+    assert out == {1: [3.0, 1.0], 2: [0.0, 1.0]}
