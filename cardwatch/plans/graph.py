@@ -51,7 +51,10 @@ def graph_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ws.enrichment_card_graph()
     target = scratch_path(spark, "card_graph_features")
     table.write.parquet(target)
-    return spark.read.parquet(target)
+    written = spark.read.parquet(target)
+    ws.enrichment_trace().write.parquet(target + "_trace")
+    graph.top_components(written).write.parquet(target + "_top")
+    return written
 
 
 def top_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,11 @@ def load_landing_table(spark: SparkSession, data_dir: str,
     loaded = quality.anchor_event_time(quality.nan_to_null(raw, ["TransactionAmt"]), anchor)
     target = scratch_path(spark, "landing_table")
     overwrite_table(loaded, target)
-    return spark.read.parquet(target)
+    table = spark.read.parquet(target)
+    # The load report: row count, column count and largest offset of the new table.
+    quality.landing_profile(table.drop("event_time")).write.mode("overwrite") \
+        .parquet(target + "_profile")
+    return table
 
 
 def order_chronologically(spark: SparkSession, data_dir: str) -> DataFrame:

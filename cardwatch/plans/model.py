@@ -13,14 +13,14 @@ from cardwatch.operators import features as feat
 from cardwatch.operators import metrics
 from cardwatch.operators import model as mdl
 from cardwatch.plans.workspace import Workspace
-from cardwatch.session import scratch_path
+from cardwatch.session import materialize, scratch_path
 
 # Boosting parameters of the production model.
 MODEL_PARAMS = {"trees": 300, "depth": 6, "rate": 0.05, "seed": 42}
 
 
 def _split(ws: Workspace) -> DataFrame:
-    return ws._memo("split", lambda: mdl.stratified_split(ws.labels()))
+    return ws.memo("split", lambda: mdl.stratified_split(ws.labels()))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,6 @@ def _train(ws: Workspace) -> TrainedModel:
     model = mdl.train_model(train, weights, **MODEL_PARAMS)
     path = scratch_path(spark, "fraud_model")
     scored = mdl.predict_proba(model, test).select("TransactionID", "isFraud", "probability")
-    from cardwatch.session import materialize
     scored = materialize(scored, "fraud_model_test_scores")
     score_col = scored.select(F.col("probability").alias("score"), "isFraud")
     auc = metrics.roc_auc(score_col).first()["auc"]

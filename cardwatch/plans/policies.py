@@ -9,7 +9,7 @@ from cardwatch.plans.workspace import Workspace
 
 
 def _bursts(ws: Workspace) -> DataFrame:
-    return ws._memo("bursts", lambda: policies.small_txn_velocity(ws.silver()))
+    return ws.memo("bursts", lambda: policies.small_txn_velocity(ws.silver()))
 
 
 def _outliers(ws: Workspace) -> DataFrame:
@@ -17,7 +17,7 @@ def _outliers(ws: Workspace) -> DataFrame:
 
 
 def _seen(ws: Workspace) -> DataFrame:
-    return ws._memo("first_seen", lambda: policies.first_seen(ws.silver()))
+    return ws.memo("first_seen", lambda: policies.first_seen(ws.silver()))
 
 
 def _rule_outputs(ws: Workspace) -> dict[str, DataFrame]:

@@ -18,11 +18,11 @@ RISK_THRESHOLD = 0.5
 
 
 def _corpus(ws: Workspace) -> DataFrame:
-    return ws._memo("corpus", lambda: corp.load_corpus(ws.table("case_docs")))
+    return ws.memo("corpus", lambda: corp.load_corpus(ws.table("case_docs")))
 
 
 def _index(ws: Workspace) -> DataFrame:
-    return ws._memo("policy_index", lambda: retrieval.embed_text(
+    return ws.memo("policy_index", lambda: retrieval.embed_text(
         _corpus(ws), "chunk_id", "chunk_text"))
 
 
@@ -177,7 +177,9 @@ def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     results = investigation.evaluate_agent(ws.table("eval_cases"), ws.table("agent_summaries"))
     target = scratch_path(spark, "agent_eval_results")
     write_csv(results, target)
-    return read_csv(spark, target, schema=results.schema)
+    back = read_csv(spark, target, schema=results.schema)
+    write_csv(investigation.verdict_agreement(back), target + "_agreement")
+    return back
 
 
 def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ class Workspace:
             return read_table(self.spark, self.data_dir, name, schema=LANDING_SCHEMA)
         return read_table(self.spark, self.data_dir, name)
 
-    def _memo(self, name: str, build) -> DataFrame:
+    def memo(self, name: str, build) -> DataFrame:
+        """The table ``build()`` returns, written once and read back on later calls."""
         if name not in self._tables:
             self._tables[name] = materialize(build(), name)
         return self._tables[name]
@@ -67,22 +68,22 @@ class Workspace:
 
     # Clean transactions and statistics -------------------------------------
     def deduplicated(self) -> DataFrame:
-        return self._memo("deduplicated",
+        return self.memo("deduplicated",
                           lambda: quality.dedup_transactions(self.table("txn_landing")))
 
     def silver(self) -> DataFrame:
-        return self._memo("silver", lambda: quality.expect_or_drop(self.deduplicated()))
+        return self.memo("silver", lambda: quality.expect_or_drop(self.deduplicated()))
 
     def behavior(self) -> DataFrame:
-        return self._memo("card_behavior", lambda: behavior.card_behavior(self.silver()))
+        return self.memo("card_behavior", lambda: behavior.card_behavior(self.silver()))
 
     def enriched(self) -> DataFrame:
-        return self._memo("enriched",
+        return self.memo("enriched",
                           lambda: behavior.enrich_transactions(self.silver(), self.behavior()))
 
     # Graph -----------------------------------------------------------------
     def edges(self) -> DataFrame:
-        return self._memo("edges", lambda: graph.card_entity_edges(self.silver()))
+        return self.memo("edges", lambda: graph.card_entity_edges(self.silver()))
 
     def enrichment_labels(self) -> DataFrame:
         """Labels after the scheduled job's fixed number of propagation rounds.
@@ -95,7 +96,7 @@ class Workspace:
                                            lambda i, labels: rounds.append(labels))
             self._objects["enrichment_rounds"] = rounds
             return final
-        return self._memo("labels_fixed_rounds", build)
+        return self.memo("labels_fixed_rounds", build)
 
     def enrichment_trace(self) -> DataFrame:
         """Distinct labels and changed vertices after each enrichment round."""
@@ -103,23 +104,23 @@ class Workspace:
         return graph.trace_rows(self._objects["enrichment_rounds"])
 
     def enrichment_card_graph(self) -> DataFrame:
-        return self._memo("card_graph_fixed_rounds", lambda: graph.card_graph_features(
+        return self.memo("card_graph_fixed_rounds", lambda: graph.card_graph_features(
             self.enrichment_labels(), label="label"))
 
     def components(self) -> DataFrame:
         """Converged labels: least vertex id of each connected component."""
-        return self._memo("components", lambda: graph.connected_components(self.edges()))
+        return self.memo("components", lambda: graph.connected_components(self.edges()))
 
     def card_graph(self) -> DataFrame:
-        return self._memo("card_graph", lambda: graph.card_graph_features(self.components()))
+        return self.memo("card_graph", lambda: graph.card_graph_features(self.components()))
 
     def large_components(self) -> DataFrame:
-        return self._memo("large_components", lambda: graph.large_components(self.card_graph()))
+        return self.memo("large_components", lambda: graph.large_components(self.card_graph()))
 
     # Features --------------------------------------------------------------
     def features(self) -> DataFrame:
-        return self._memo("features", lambda: features.assemble_features(
+        return self.memo("features", lambda: features.assemble_features(
             self.enriched(), self.enrichment_card_graph()))
 
     def labels(self) -> DataFrame:
-        return self._memo("labels", lambda: features.label_table(self.enriched()))
+        return self.memo("labels", lambda: features.label_table(self.enriched()))

@@ -83,3 +83,10 @@ def test_caller_encoder_replaces_lexical_one(spark):
     df = spark.createDataFrame([(1, "abc"), (2, None)], "id long, text string")
     out = {r.id: r.embedding for r in retrieval.embed_text(df, "id", "text", encoder=length_encoder).collect()}
     assert out == {1: [3.0, 1.0], 2: [0.0, 1.0]}
+
+
+def test_chunked_exact_search_equals_single_broadcast(spark, small_dir):
+    emb = spark.read.parquet(os.path.join(small_dir, "embeddings.parquet"))
+    whole = sorted(retrieval.similarity_topk(emb).collect())
+    chunked = sorted(retrieval.similarity_topk(emb, max_broadcast_rows=120).collect())
+    assert whole == chunked
