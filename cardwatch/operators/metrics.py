@@ -15,24 +15,28 @@ from pyspark.sql import functions as F
 
 
 def running_totals(df: DataFrame, order_col: str, cols: list[str],
-                   descending: bool = False, partitions: int | None = None) -> DataFrame:
+                   descending: bool = False, partitions: int | None = None,
+                   by: list[str] | None = None) -> DataFrame:
     """Add ``<col>_before`` (strictly earlier rows) and ``<col>_upto`` (inclusive).
 
-    ``order_col`` must be unique (aggregate to distinct values first).
+    ``order_col`` must be unique within each ``by`` group (aggregate to
+    distinct values first). Totals restart for every ``by`` group.
     """
     spark = df.sparkSession
+    by = list(by or [])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.desc(order_col) if descending else F.asc(order_col)
     # Checkpointed so the sampled range bounds are fixed for both uses below.
-    parted = (df.repartitionByRange(n, key)
+    parted = (df.repartitionByRange(n, *[F.asc(b) for b in by], key)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))
-    totals = parted.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    w_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(w_parts), F.lit(0))
-                                       .alias(f"_o_{c}") for c in cols])
-    w_in = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    out = parted.join(F.broadcast(offsets), "_part")
+    totals = parted.groupBy(*by, "_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    # One row per partition and group: small, so an ordered window is cheap.
+    w_parts = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_part", *[F.coalesce(F.sum(f"_t_{c}").over(w_parts), F.lit(0))
+                                            .alias(f"_o_{c}") for c in cols])
+    w_in = Window.partitionBy(*by, "_part").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = parted.join(F.broadcast(offsets), [*by, "_part"])
     for c in cols:
         upto = F.col(f"_o_{c}") + F.sum(c).over(w_in)
         out = out.withColumn(f"{c}_upto", upto).withColumn(f"{c}_before", upto - F.col(c))
@@ -88,23 +92,29 @@ def _position(n, which: str):
     return F.greatest(F.floor(n * F.lit(0.99)).cast("bigint") - 1, F.lit(0).cast("bigint"))
 
 
-def latency_summary(requests: DataFrame, value: str = "latency_ms") -> DataFrame:
+def latency_summary(requests: DataFrame, value: str = "latency_ms",
+                    by: list[str] | None = None) -> DataFrame:
     """Count, mean, median and 99th percentile by sorted position (no interpolation).
 
     p50 is the value at zero-based position floor(n/2), p99 at
-    floor(0.99 n) - 1 (position 0 when that is negative).
+    floor(0.99 n) - 1 (position 0 when that is negative). With ``by`` the
+    summary is computed per group. Values are counted per distinct value and
+    positioned with distributed running totals, never sorted in one task.
     """
+    by = list(by or [])
     vals = requests.where(F.col(value).isNotNull())
-    counts = vals.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("c"))
-    cum = running_totals(counts, "_v", ["c"])
-    tot = vals.agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_ms"))
-    pos = tot.select("n", "mean_ms", _position(F.col("n"), "p50").alias("_p50"),
+    counts = vals.groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("c"))
+    cum = running_totals(counts, "_v", ["c"], by=by)
+    tot = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_ms"))
+    pos = tot.select(*by, "n", "mean_ms", _position(F.col("n"), "p50").alias("_p50"),
                      _position(F.col("n"), "p99").alias("_p99"))
     hit = lambda p: (F.col("c_before") <= F.col(p)) & (F.col(p) < F.col("c_upto"))
-    picked = cum.crossJoin(F.broadcast(pos)).agg(
+    joined = cum.crossJoin(F.broadcast(pos)) if not by else cum.join(pos, by)
+    picked = joined.groupBy(*by).agg(
         F.max(F.when(hit("_p50"), F.col("_v"))).alias("p50_ms"),
         F.max(F.when(hit("_p99"), F.col("_v"))).alias("p99_ms"))
-    return pos.crossJoin(picked).select(F.col("n").cast("bigint"), "mean_ms", "p50_ms", "p99_ms")
+    out = pos.crossJoin(picked) if not by else pos.join(picked, by)
+    return out.select(*by, F.col("n").cast("bigint"), "mean_ms", "p50_ms", "p99_ms")
 
 
 def approx_latency_percentiles(requests: DataFrame, by: str = "endpoint_version",

@@ -44,3 +44,11 @@ def test_approx_percentiles_within_one_percent_of_rank(spark):
         assert value in big
         assert abs(big.index(value) - target) <= 0.01 * n
     assert (got["small"].p50_ms, got["small"].p99_ms) == (3.0, 4.0)
+
+
+def test_latency_summary_per_group(spark):
+    rows = [("a", float(i)) for i in range(1, 101)] + [("b", float(i)) for i in range(1, 6)]
+    df = spark.createDataFrame(rows, "endpoint_version string, latency_ms double")
+    got = {r.endpoint_version: (r.n, r.p50_ms, r.p99_ms)
+           for r in metrics.latency_summary(df, by=["endpoint_version"]).collect()}
+    assert got == {"a": (100, 51.0, 99.0), "b": (5, 3.0, 4.0)}
