@@ -73,6 +73,23 @@ def card_fanout(silver: DataFrame, seconds: int = 3600,
                                              *[n for n, _ in attributes])
 
 
+def device_fanout(silver: DataFrame, identity: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Distinct device fingerprints used on the card within [t - seconds, t].
+
+    Fingerprints come from the device record of each transaction (a left
+    join; transactions without a record add no device). Many devices on one
+    card in a short period is a card-testing signal.
+    """
+    devices = identity.select("TransactionID", "device_fp")
+    rows = (silver.select("TransactionID", "card1", TIME)
+                  .join(devices, "TransactionID", "left"))
+    framed = bucketed_frame(rows, TIME, seconds)
+    w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, 0)
+    return (framed.withColumn("n_devices", F.size(F.collect_set("device_fp").over(w)).cast("bigint"))
+                  .where(~F.col("_halo"))
+                  .select("TransactionID", "card1", "n_devices"))
+
+
 def amount_outliers(enriched: DataFrame, k: float = 3.0) -> DataFrame:
     """Amounts above mean + k deviations of the card (strict), with the ratio to the mean."""
     return (enriched.where(F.col("TransactionAmt")

@@ -78,3 +78,14 @@ def score_requests_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = ws.table("score_requests").select("request_id", "TransactionID")
     return mdl.score_by_key(requests, ws.features(), model) \
               .select("request_id", "TransactionID", "probability")
+
+
+def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out ROC AUC and average precision of the trained model, with test-set size."""
+    scores = trained_model(spark, data_dir).test_scores
+    score_col = scores.select(F.col("probability").alias("score"), "isFraud")
+    auc = metrics.roc_auc(score_col)
+    ap = metrics.average_precision(score_col).select("average_precision")
+    return auc.crossJoin(ap).select(
+        F.col("auc").alias("roc_auc"), "average_precision",
+        (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "n_pos")

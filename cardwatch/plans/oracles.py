@@ -402,3 +402,8 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, hit_id, similarity FROM (
                                ORDER BY round(similarity, 6) DESC, hit_id) AS rank
   FROM p WHERE similarity IS NOT NULL)
 WHERE rank <= 3"""
+DEVICE_FANOUT_SQL = _with(_SILVER, """
+SELECT TransactionID, card1,
+       count(DISTINCT device_fp) OVER (PARTITION BY card1 ORDER BY TransactionDT
+                                       RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW) AS n_devices
+FROM silver LEFT JOIN txn_identity USING (TransactionID)""")

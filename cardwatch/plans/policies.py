@@ -105,3 +105,9 @@ def ring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, bursting cards and fraud share of each large component."""
     ws = Workspace.of(spark, data_dir)
     return policies.ring_report(ws.large_components(), ws.card_graph(), _bursts(ws), ws.silver())
+
+
+def device_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct device fingerprints on the card in the hour before each transaction."""
+    ws = Workspace.of(spark, data_dir)
+    return policies.device_fanout(ws.silver(), ws.table("txn_identity"))
