@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the batch jobs return.
+"""SQL (DuckDB dialect) stating the rows each batch job must return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names; the test suite runs it in DuckDB and compares the
