@@ -56,6 +56,33 @@ def graph_vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("id")).distinct()
 
 
+def index_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number vertices 0.. in code-point order of their ids; return (int edges, id map).
+
+    Minimum labels then compare 64-bit numbers instead of strings, so every
+    round aggregates with a hash aggregate over narrow rows; the order is the
+    ids' order, so the least number is the least id. Numbering uses
+    distributed running totals (no single-task sort).
+    """
+    from cardwatch.operators.metrics import running_totals
+    vertices = graph_vertices(edges).withColumn("_one", F.lit(1).cast("bigint"))
+    numbered = running_totals(vertices, "id", ["_one"])
+    id_map = numbered.select("id", (F.col("_one_upto") - 1).alias("vid")).checkpoint(eager=True)
+    src = id_map.select(F.col("id").alias("src"), F.col("vid").alias("s"))
+    dst = id_map.select(F.col("id").alias("dst"), F.col("vid").alias("d"))
+    int_edges = (edges.join(src, "src").join(dst, "dst")
+                      .select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    return int_edges, id_map
+
+
+def _named(labels: DataFrame, id_map: DataFrame, label: str, out: str) -> DataFrame:
+    """Map numbered ``id`` and ``label`` columns back to vertex ids."""
+    ids = id_map.select(F.col("vid").alias("id"), F.col("id").alias("_name"))
+    labs = id_map.select(F.col("vid").alias(label), F.col("id").alias("_lname"))
+    return (labels.join(ids, "id").join(labs, label)
+                  .select(F.col("_name").alias("id"), F.col("_lname").alias(out)))
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -88,19 +115,23 @@ def initial_labels(edges: DataFrame) -> DataFrame:
 
 
 def propagate_rounds(edges: DataFrame, rounds: int,
-                     on_round: Callable[[int, DataFrame], None] | None = None) -> DataFrame:
+                     on_round: Callable[[int, DataFrame], None] | None = None,
+                     indexed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Run exactly ``rounds`` rounds of minimum-label propagation from own ids.
 
     ``on_round(i, labels)`` sees each round's checkpointed ``id, label,
-    prev_label`` frame (used for the convergence trace).
+    prev_label`` frame on numbered vertices (used for the convergence trace,
+    which only counts labels). ``indexed`` reuses an earlier
+    :func:`index_vertices` result. Returns ``id, label`` as vertex ids.
     """
-    edges = prepare_edges(edges)
-    labels = initial_labels(edges)
+    int_edges, id_map = indexed or index_vertices(edges)
+    int_edges = prepare_edges(int_edges)
+    labels = initial_labels(int_edges)
     for i in range(1, rounds + 1):
-        labels = propagate_labels(edges, labels).checkpoint(eager=True)
+        labels = propagate_labels(int_edges, labels).checkpoint(eager=True)
         if on_round is not None:
             on_round(i, labels)
-    return labels.select("id", "label")
+    return _named(labels.select("id", "label"), id_map, "label", "label")
 
 
 def trace_rows(rounds: list[DataFrame]) -> DataFrame:
@@ -146,18 +177,21 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200,
+                         indexed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Label every vertex with the least vertex id of its connected component.
 
     Alternates large-star and small-star until every pair points at a root
     (a vertex with no smaller neighbour). The number of rounds grows with
     log^2 of the vertex count, not with the diameter, so long address chains
-    cost no extra rounds. Returns ``id, component_id``.
+    cost no extra rounds. ``indexed`` reuses an earlier
+    :func:`index_vertices` result. Returns ``id, component_id``.
     """
-    vertices = graph_vertices(edges).checkpoint(eager=True)
-    pairs = (edges.where(F.col("src") < F.col("dst"))
-                  .select(F.col("src").alias("u"), F.col("dst").alias("v"))
-                  .checkpoint(eager=True))
+    int_edges, id_map = indexed or index_vertices(edges)
+    vertices = id_map.select(F.col("vid").alias("id"))
+    pairs = (int_edges.where(F.col("src") < F.col("dst"))
+                      .select(F.col("src").alias("u"), F.col("dst").alias("v"))
+                      .checkpoint(eager=True))
     for _ in range(max_rounds):
         pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
         # After small-star each pair is (vertex, smaller vertex). Converged
@@ -170,8 +204,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     else:
         raise RuntimeError("connected components did not converge")
     parent = pairs.groupBy("u").agg(F.min("v").alias("root"))
-    return (vertices.join(parent, vertices.id == parent.u, "left")
-                    .select("id", F.coalesce("root", "id").alias("component_id")))
+    labels = (vertices.join(parent, vertices.id == parent.u, "left")
+                      .select("id", F.coalesce("root", "id").alias("component_id")))
+    return _named(labels, id_map, "component_id", "component_id")
 
 
 def component_sizes(labels: DataFrame, label: str = "component_id") -> DataFrame:

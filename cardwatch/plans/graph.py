@@ -17,8 +17,8 @@ def card_entity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_labels_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """One round of minimum-label propagation from own ids."""
-    edges = Workspace.of(spark, data_dir).edges()
-    return graph.propagate_rounds(edges, 1)
+    ws = Workspace.of(spark, data_dir)
+    return graph.propagate_rounds(ws.edges(), 1, indexed=ws.indexed_edges())
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,13 @@ class Workspace:
     def edges(self) -> DataFrame:
         return self.memo("edges", lambda: graph.card_entity_edges(self.silver()))
 
+    def indexed_edges(self) -> tuple[DataFrame, DataFrame]:
+        """Edges on numbered vertices plus the id map, shared by both labellings."""
+        def build():
+            int_edges, id_map = graph.index_vertices(self.edges())
+            return materialize(int_edges, "int_edges"), materialize(id_map, "vertex_ids")
+        return self.remember("indexed_edges", build)
+
     def enrichment_labels(self) -> DataFrame:
         """Labels after the scheduled job's fixed number of propagation rounds.
 
@@ -93,7 +100,8 @@ class Workspace:
         def build():
             rounds: list[DataFrame] = []
             final = graph.propagate_rounds(self.edges(), ENRICHMENT_ROUNDS,
-                                           lambda i, labels: rounds.append(labels))
+                                           lambda i, labels: rounds.append(labels),
+                                           indexed=self.indexed_edges())
             self._objects["enrichment_rounds"] = rounds
             return final
         return self.memo("labels_fixed_rounds", build)
@@ -109,7 +117,8 @@ class Workspace:
 
     def components(self) -> DataFrame:
         """Converged labels: least vertex id of each connected component."""
-        return self.memo("components", lambda: graph.connected_components(self.edges()))
+        return self.memo("components", lambda: graph.connected_components(
+            self.edges(), indexed=self.indexed_edges()))
 
     def card_graph(self) -> DataFrame:
         return self.memo("card_graph", lambda: graph.card_graph_features(self.components()))
