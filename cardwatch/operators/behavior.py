@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.stats import MONEY_DECIMAL, exact_mean
-from cardwatch.operators.timewindows import bucketed_frame, prefix_aggregates
+from cardwatch.functions.stats import exact_mean
+from cardwatch.operators.timewindows import prefix_aggregates, window_sum
 
 BEHAVIOR_COLUMNS = ["txn_count", "avg_amt", "stddev_amt"]
 
@@ -66,14 +66,10 @@ def rolling_card_behavior(silver: DataFrame, seconds: int | None = None,
              "_s2": ((x * x).cast("decimal(38,8)"), "sum")},
             bucket_seconds=bucket_seconds)
     else:
-        framed = bucketed_frame(rows, time_col, int(seconds), bucket_seconds)
-        w = (Window.partitionBy(card, "_bucket").orderBy(time_col)
-                   .rangeBetween(-int(seconds), -1))
-        stats = (framed
-                 .withColumn("_n", F.count(F.lit(1)).over(w))
-                 .withColumn("_s1", F.sum(x).over(w))
-                 .withColumn("_s2", F.sum((x * x).cast("decimal(38,8)")).over(w))
-                 .where(~F.col("_halo")))
+        stats = window_sum(rows, [card], time_col, int(seconds), 1,
+                          {"_n": F.lit(1).cast("bigint"), "_s1": x,
+                           "_s2": (x * x).cast("decimal(38,8)")},
+                          bucket_seconds=bucket_seconds)
     mean, sd = _stats_from_sums(F.col("_n"), F.col("_s1"), F.col("_s2"))
     return stats.select(
         "TransactionID",

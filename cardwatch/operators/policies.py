@@ -1,9 +1,10 @@
 """Card-testing and account-takeover policy rules.
 
 Time is the ``TransactionDT`` offset in seconds. Rows at the same instant
-are never earlier than each other. Look-back frames use
-:func:`cardwatch.operators.timewindows.bucketed_frame`, so a card with a
-huge share of the feed is split across tasks by time bucket.
+are never earlier than each other. Look-back frames run as sliding frames on
+time buckets while frames are sparse, and as bucketed running totals when a
+key is dense (:mod:`cardwatch.operators.timewindows`), so a card with a huge
+share of the feed costs linear work split across tasks by time bucket.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.timewindows import bucketed_frame, prefix_aggregates
+from cardwatch.operators.timewindows import (bucketed_frame, frame_is_sparse,
+                                             prefix_aggregates, range_distinct_count,
+                                             window_distinct_count, window_sum)
 
 TIME = "TransactionDT"
 
@@ -24,12 +27,11 @@ def small_txn_velocity(silver: DataFrame, under: float = 5.0, seconds: int = 600
     and same-instant rows included.
     """
     small = silver.where(F.col("TransactionAmt") < under).select("TransactionID", "card1", TIME)
-    framed = bucketed_frame(small, TIME, seconds)
-    w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, 0)
-    return (framed.withColumn("small_count_10m", F.count(F.lit(1)).over(w))
-                  .where(~F.col("_halo") & (F.col("small_count_10m") >= at_least))
-                  .select("TransactionID", "card1", TIME,
-                          F.col("small_count_10m").cast("bigint")))
+    counted = window_sum(small, ["card1"], TIME, seconds, 0,
+                        {"small_count_10m": F.lit(1).cast("bigint")})
+    return (counted.where(F.col("small_count_10m") >= at_least)
+                   .select("TransactionID", "card1", TIME,
+                           F.col("small_count_10m").cast("bigint")))
 
 
 def card_testing_flags(bursts: DataFrame, card_graph: DataFrame,
@@ -64,13 +66,20 @@ def card_fanout(silver: DataFrame, seconds: int = 3600,
                 ) -> DataFrame:
     """Distinct values of each attribute on the card within [t - seconds, t]."""
     rows = silver.select("TransactionID", "card1", TIME, *[c for _, c in attributes])
-    framed = bucketed_frame(rows, TIME, seconds)
-    w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, 0)
-    out = framed
+    if frame_is_sparse(rows, ["card1"], TIME, seconds):
+        # One sliding pass computes every attribute.
+        framed = bucketed_frame(rows, TIME, seconds)
+        w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, 0)
+        out = framed
+        for name, col in attributes:
+            out = out.withColumn(name, F.size(F.collect_set(col).over(w)).cast("bigint"))
+        return out.where(~F.col("_halo")).select("TransactionID", "card1",
+                                                 *[n for n, _ in attributes])
+    out = silver.select("TransactionID", "card1")
     for name, col in attributes:
-        out = out.withColumn(name, F.size(F.collect_set(col).over(w)).cast("bigint"))
-    return out.where(~F.col("_halo")).select("TransactionID", "card1",
-                                             *[n for n, _ in attributes])
+        out = out.join(range_distinct_count(rows, ["card1"], TIME, col, seconds, name,
+                                            "TransactionID"), "TransactionID")
+    return out.select("TransactionID", "card1", *[n for n, _ in attributes])
 
 
 def device_fanout(silver: DataFrame, identity: DataFrame, seconds: int = 3600) -> DataFrame:
@@ -83,11 +92,10 @@ def device_fanout(silver: DataFrame, identity: DataFrame, seconds: int = 3600) -
     devices = identity.select("TransactionID", "device_fp")
     rows = (silver.select("TransactionID", "card1", TIME)
                   .join(devices, "TransactionID", "left"))
-    framed = bucketed_frame(rows, TIME, seconds)
-    w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, 0)
-    return (framed.withColumn("n_devices", F.size(F.collect_set("device_fp").over(w)).cast("bigint"))
-                  .where(~F.col("_halo"))
-                  .select("TransactionID", "card1", "n_devices"))
+    counts = window_distinct_count(rows, ["card1"], TIME, "device_fp", seconds, "n_devices",
+                                  "TransactionID")
+    return silver.select("TransactionID", "card1").join(counts, "TransactionID") \
+                 .select("TransactionID", "card1", "n_devices")
 
 
 def amount_outliers(enriched: DataFrame, k: float = 3.0) -> DataFrame:
@@ -132,18 +140,18 @@ def burst_then_purchase(silver: DataFrame, bursts: DataFrame, at_least: float =
                         seconds: int = 1800) -> DataFrame:
     """Purchases of at least ``at_least`` within ``seconds`` after a burst row on the card.
 
-    ``last_burst_dt`` is the latest burst time in [t - seconds, t).
+    ``last_burst_dt`` is the latest burst time in [t - seconds, t): the
+    latest strictly earlier burst (a running maximum), kept when it is
+    recent enough.
     """
     burst_ids = bursts.select("TransactionID", F.lit(True).alias("_burst"))
     rows = (silver.select("TransactionID", "card1", TIME, "TransactionAmt")
                   .join(burst_ids, "TransactionID", "left")
                   .where(F.col("_burst").isNotNull() | (F.col("TransactionAmt") >= at_least)))
-    framed = bucketed_frame(rows, TIME, seconds)
-    w = Window.partitionBy("card1", "_bucket").orderBy(TIME).rangeBetween(-seconds, -1)
-    last = F.max(F.when(F.col("_burst"), F.col(TIME))).over(w)
-    return (framed.withColumn("last_burst_dt", last)
-                  .where(~F.col("_halo") & (F.col("TransactionAmt") >= at_least)
-                         & F.col("last_burst_dt").isNotNull())
+    latest = prefix_aggregates(rows, ["card1"], TIME,
+                               {"last_burst_dt": (F.when(F.col("_burst"), F.col(TIME)), "max")})
+    return (latest.where((F.col("TransactionAmt") >= at_least)
+                         & (F.col("last_burst_dt") >= F.col(TIME) - seconds))
                   .select("TransactionID", "card1", "TransactionAmt",
                           F.col("last_burst_dt").cast("bigint"),
                           (F.col(TIME) - F.col("last_burst_dt")).cast("bigint")
@@ -153,19 +161,20 @@ def burst_then_purchase(silver: DataFrame, bursts: DataFrame, at_least: float =
 def shared_address_cards(silver: DataFrame, hours: int = 48) -> DataFrame:
     """Cards whose first use of an address follows other cards' first use within ``hours``.
 
-    First use per (card, address) is a grouped minimum; the count of other
-    cards is a range frame per address over those first uses, split by time
-    bucket so a reshipping address used by thousands of cards stays balanced.
+    First use per (card, address) is a grouped minimum; other cards whose
+    first use of the address lies in [f - window, f] are counted with
+    running totals per address, so a reshipping address used by millions of
+    cards stays linear work.
     """
     seconds = hours * 3600
     first = (silver.where(F.col("addr1").isNotNull())
                    .groupBy("card1", "addr1").agg(F.min(TIME).alias("first_dt")))
-    framed = bucketed_frame(first, "first_dt", seconds)
-    w = Window.partitionBy("addr1", "_bucket").orderBy("first_dt").rangeBetween(-seconds, 0)
-    return (framed.withColumn("other_cards", F.count(F.lit(1)).over(w) - 1)
-                  .where(~F.col("_halo") & (F.col("other_cards") >= 1))
-                  .select("card1", "addr1", F.col("first_dt").cast("bigint"),
-                          F.col("other_cards").cast("bigint")))
+    counted = window_sum(first, ["addr1"], "first_dt", seconds, 0,
+                        {"_n": F.lit(1).cast("bigint")})
+    return (counted.withColumn("other_cards", F.col("_n") - 1)
+                   .where(F.col("other_cards") >= 1)
+                   .select("card1", "addr1", F.col("first_dt").cast("bigint"),
+                           F.col("other_cards").cast("bigint")))
 
 
 def repeat_large_purchases(enriched: DataFrame, ratio: float = 2.0) -> DataFrame:

@@ -20,15 +20,26 @@ def _seen(ws: Workspace) -> DataFrame:
     return ws.memo("first_seen", lambda: policies.first_seen(ws.silver()))
 
 
+def _card_testing(ws: Workspace) -> DataFrame:
+    return policies.card_testing_flags(_bursts(ws), ws.card_graph(), ws.large_components())
+
+
+def _takeover(ws: Workspace) -> DataFrame:
+    return policies.takeover_flags(_outliers(ws), _seen(ws), ws.silver())
+
+
+def _burst_purchase(ws: Workspace) -> DataFrame:
+    return policies.burst_then_purchase(ws.silver(), _bursts(ws))
+
+
 def _rule_outputs(ws: Workspace) -> dict[str, DataFrame]:
-    bursts = _bursts(ws)
-    outliers = _outliers(ws)
+    """Every rule's output; tables shared by several rules are built once."""
     return {
-        "card_testing": policies.card_testing_flags(bursts, ws.card_graph(), ws.large_components()),
-        "burst": bursts,
-        "takeover": policies.takeover_flags(outliers, _seen(ws), ws.silver()),
-        "outlier": outliers,
-        "burst_purchase": policies.burst_then_purchase(ws.silver(), bursts),
+        "card_testing": _card_testing(ws),
+        "burst": _bursts(ws),
+        "takeover": _takeover(ws),
+        "outlier": _outliers(ws),
+        "burst_purchase": _burst_purchase(ws),
     }
 
 
@@ -44,7 +55,7 @@ def small_txn_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_testing_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts on cards in unusually large linked components."""
-    return _rule_outputs(Workspace.of(spark, data_dir))["card_testing"]
+    return _card_testing(Workspace.of(spark, data_dir))
 
 
 def ring_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +81,12 @@ def first_seen_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def takeover_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers on a new email domain, routed to review."""
-    return _rule_outputs(Workspace.of(spark, data_dir))["takeover"]
+    return _takeover(Workspace.of(spark, data_dir))
 
 
 def burst_then_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large purchases within thirty minutes after a burst on the card."""
-    return _rule_outputs(Workspace.of(spark, data_dir))["burst_purchase"]
+    return _burst_purchase(Workspace.of(spark, data_dir))
 
 
 def shared_address_cards(spark: SparkSession, data_dir: str) -> DataFrame:
