@@ -407,3 +407,52 @@ SELECT TransactionID, card1,
        count(DISTINCT device_fp) OVER (PARTITION BY card1 ORDER BY TransactionDT
                                        RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW) AS n_devices
 FROM silver LEFT JOIN txn_identity USING (TransactionID)""")
+# The landing load with the default load instant 2024-07-01 00:00:00 UTC.
+LANDING_LOAD_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(TransactionAmt) THEN NULL ELSE TransactionAmt END AS TransactionAmt),
+       TIMESTAMP '2024-07-01 00:00:00'
+         + to_seconds(TransactionDT - max(TransactionDT) OVER ()) AS event_time
+FROM txn_landing"""
+# Median landing instant (interpolated, truncated to microseconds) splits the
+# feed into the current table (earliest row per id) and updates (latest row).
+CORRECTIONS_MERGE_SQL = """
+WITH c AS (
+  SELECT make_timestamp(CAST(floor(quantile_cont(epoch_us(landed_at), 0.5)) AS BIGINT)) AS cutoff
+  FROM txn_landing),
+rows AS (
+  SELECT TransactionID, TransactionAmt, card1, addr1, P_emaildomain, landed_at,
+         landed_at < (SELECT cutoff FROM c) AS early
+  FROM txn_landing WHERE TransactionID IS NOT NULL),
+cur AS (
+  SELECT * EXCLUDE (rn, early) FROM (
+    SELECT *, row_number() OVER (PARTITION BY TransactionID
+      ORDER BY landed_at, TransactionAmt NULLS FIRST, card1 NULLS FIRST, addr1 NULLS FIRST,
+               P_emaildomain NULLS FIRST) AS rn
+    FROM rows WHERE early) WHERE rn = 1),
+upd AS (
+  SELECT * EXCLUDE (rn, early) FROM (
+    SELECT *, row_number() OVER (PARTITION BY TransactionID
+      ORDER BY landed_at DESC, TransactionAmt DESC NULLS LAST, card1 DESC NULLS LAST,
+               addr1 DESC NULLS LAST, P_emaildomain DESC NULLS LAST) AS rn
+    FROM rows WHERE NOT early) WHERE rn = 1)
+SELECT * FROM upd
+UNION ALL
+SELECT * FROM cur WHERE TransactionID NOT IN (SELECT TransactionID FROM upd)"""
+INDEX_CHANGES_SQL = """
+WITH c AS (
+  SELECT make_timestamp(CAST(floor(quantile_cont(epoch_us(updated_at), 0.5)) AS BIGINT)) AS cutoff
+  FROM case_docs),
+snap AS (
+  SELECT early, doc_name, body FROM (
+    SELECT e.early, d.*, row_number() OVER (PARTITION BY e.early, d.doc_name
+                                 ORDER BY version DESC, updated_at DESC, doc_id DESC) AS rn
+    FROM case_docs d, (SELECT true AS early UNION ALL SELECT false) e
+    WHERE NOT e.early OR d.updated_at < (SELECT cutoff FROM c))
+  WHERE rn = 1 AND NOT is_deleted),
+b AS (SELECT doc_name, body FROM snap WHERE early),
+a AS (SELECT doc_name, body FROM snap WHERE NOT early)
+SELECT coalesce(a.doc_name, b.doc_name) AS doc_name,
+       CASE WHEN b.doc_name IS NULL THEN 'insert' WHEN a.doc_name IS NULL THEN 'delete'
+            ELSE 'update' END AS change
+FROM b FULL OUTER JOIN a ON a.doc_name = b.doc_name
+WHERE b.doc_name IS NULL OR a.doc_name IS NULL OR a.body IS DISTINCT FROM b.body"""
