@@ -456,3 +456,51 @@ SELECT coalesce(a.doc_name, b.doc_name) AS doc_name,
             ELSE 'update' END AS change
 FROM b FULL OUTER JOIN a ON a.doc_name = b.doc_name
 WHERE b.doc_name IS NULL OR a.doc_name IS NULL OR a.body IS DISTINCT FROM b.body"""
+
+# Bus records decoded with the same typing rules: a field is taken only when
+# its JSON type fits the column; a record that is not one JSON object, or
+# whose TransactionID is not an integer, keeps only its position.
+_DECODED = """
+decoded AS (
+  SELECT partition, "offset", "timestamp", NOT coalesce(ok, false) AS is_corrupt,
+       CASE WHEN ok THEN TransactionID END AS TransactionID,
+       CASE WHEN ok THEN TransactionDT END AS TransactionDT,
+       CASE WHEN ok THEN TransactionAmt END AS TransactionAmt,
+       CASE WHEN ok THEN ProductCD END AS ProductCD,
+       CASE WHEN ok THEN card1 END AS card1,
+       CASE WHEN ok THEN addr1 END AS addr1,
+       CASE WHEN ok THEN P_emaildomain END AS P_emaildomain,
+       CASE WHEN ok THEN merchant_category END AS merchant_category,
+       CASE WHEN ok THEN isFraud END AS isFraud
+  FROM (
+    SELECT *, obj AND TransactionID IS NOT NULL AS ok FROM (
+      SELECT partition, "offset", "timestamp", t, obj,
+         CASE WHEN json_type(t, '$.TransactionID') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.TransactionID') AS BIGINT)
+              WHEN json_type(t, '$.TransactionID') = 'DOUBLE' AND CAST(json_extract(t, '$.TransactionID') AS DOUBLE) = floor(CAST(json_extract(t, '$.TransactionID') AS DOUBLE)) THEN TRY_CAST(CAST(json_extract(t, '$.TransactionID') AS DOUBLE) AS BIGINT) END AS TransactionID,
+         CASE WHEN json_type(t, '$.TransactionDT') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.TransactionDT') AS BIGINT)
+              WHEN json_type(t, '$.TransactionDT') = 'DOUBLE' AND CAST(json_extract(t, '$.TransactionDT') AS DOUBLE) = floor(CAST(json_extract(t, '$.TransactionDT') AS DOUBLE)) THEN TRY_CAST(CAST(json_extract(t, '$.TransactionDT') AS DOUBLE) AS BIGINT) END AS TransactionDT,
+         CASE WHEN json_type(t, '$.TransactionAmt') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST(json_extract(t, '$.TransactionAmt') AS DOUBLE) END AS TransactionAmt,
+         CASE WHEN json_type(t, '$.ProductCD') = 'VARCHAR' THEN json_extract_string(t, '$.ProductCD') END AS ProductCD,
+         CASE WHEN json_type(t, '$.card1') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.card1') AS BIGINT)
+              WHEN json_type(t, '$.card1') = 'DOUBLE' AND CAST(json_extract(t, '$.card1') AS DOUBLE) = floor(CAST(json_extract(t, '$.card1') AS DOUBLE)) THEN TRY_CAST(CAST(json_extract(t, '$.card1') AS DOUBLE) AS BIGINT) END AS card1,
+         CASE WHEN json_type(t, '$.addr1') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.addr1') AS BIGINT)
+              WHEN json_type(t, '$.addr1') = 'DOUBLE' AND CAST(json_extract(t, '$.addr1') AS DOUBLE) = floor(CAST(json_extract(t, '$.addr1') AS DOUBLE)) THEN TRY_CAST(CAST(json_extract(t, '$.addr1') AS DOUBLE) AS BIGINT) END AS addr1,
+         CASE WHEN json_type(t, '$.P_emaildomain') = 'VARCHAR' THEN json_extract_string(t, '$.P_emaildomain') END AS P_emaildomain,
+         CASE WHEN json_type(t, '$.merchant_category') = 'VARCHAR' THEN json_extract_string(t, '$.merchant_category') END AS merchant_category,
+         CASE WHEN json_type(t, '$.isFraud') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(t, '$.isFraud') AS INTEGER)
+              WHEN json_type(t, '$.isFraud') = 'DOUBLE' AND CAST(json_extract(t, '$.isFraud') AS DOUBLE) = floor(CAST(json_extract(t, '$.isFraud') AS DOUBLE)) THEN TRY_CAST(CAST(json_extract(t, '$.isFraud') AS DOUBLE) AS INTEGER) END AS isFraud
+      FROM (SELECT partition, "offset", "timestamp", CASE WHEN obj THEN raw END AS t, obj
+            FROM (SELECT partition, "offset", "timestamp", raw,
+                         coalesce(CASE WHEN json_valid(raw) THEN json_type(raw) END = 'OBJECT',
+                                  false) AS obj
+                  FROM (SELECT partition, "offset", "timestamp", decode(value) AS raw
+                        FROM txn_messages))))))"""
+DECODED_MESSAGES_SQL = _with(_DECODED, """
+SELECT partition, "offset", is_corrupt, TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, addr1, P_emaildomain, merchant_category, isFraud
+FROM decoded""")
+BUS_SILVER_SQL = _with(_DECODED, """
+SELECT TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, addr1, P_emaildomain, merchant_category, isFraud FROM (
+  SELECT *, row_number() OVER (PARTITION BY TransactionID
+                               ORDER BY "timestamp", partition, "offset") AS rn
+  FROM decoded WHERE NOT is_corrupt)
+WHERE rn = 1 AND TransactionAmt > 0 AND card1 IS NOT NULL""")
