@@ -190,13 +190,27 @@ def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_trigger_new_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scheduled run: investigate newly scored high-risk ids not yet investigated."""
-    from cardwatch.plans.model import score_requests_by_key
+    """One scheduled run: investigate newly scored high-risk ids not yet investigated.
+
+    The request log is read as a stream, so a later run only picks up
+    requests that arrived since; ids with a logged summary are skipped.
+    """
+    from cardwatch.plans.model import trained_model
+    from cardwatch.plans.streams import REQUESTS_GLOB
+    from cardwatch.schemas import SCORE_REQUEST_SCHEMA
+    from cardwatch.streaming.jobs import investigate_new_flags
     ws = Workspace.of(spark, data_dir)
-    scores = score_requests_by_key(spark, data_dir)
-    risky = (risk_flags(scores, RISK_THRESHOLD)
-                   .select(F.col("TransactionID").alias("transaction_id")).distinct())
-    done = ws.table("agent_summaries").select("transaction_id")
-    todo = risky.join(done, "transaction_id", "left_anti")
-    return investigation.investigate(todo, ws.features(), ws.enrichment_card_graph(),
-                                     _index(ws), _cutoff(ws))
+    trained = trained_model(spark, data_dir)
+    features, card_graph, index, cutoff = (ws.features(), ws.enrichment_card_graph(),
+                                           _index(ws), _cutoff(ws))
+
+    def run_cases(ids: DataFrame) -> DataFrame:
+        return investigation.investigate(ids, features, card_graph, index, cutoff)
+
+    result = investigate_new_flags(
+        spark, data_dir, SCORE_REQUEST_SCHEMA, features, trained.path,
+        ws.table("agent_summaries"), run_cases, scratch_path(spark, "agent_runs"),
+        scratch_path(spark, "agent_runs_checkpoint"), RISK_THRESHOLD, glob=REQUESTS_GLOB)
+    if result is None:
+        return run_cases(spark.createDataFrame([], "transaction_id bigint"))
+    return result
