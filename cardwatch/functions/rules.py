@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 def valid_amount(amount: str = "TransactionAmt") -> Column:
     """Amount is a positive number; null and NaN fail (Spark orders NaN above 0)."""
     c = F.col(amount)
-    return F.coalesce(c.isNotNull() & ~F.isnan(c) & (c > 0), F.lit(False))
+    # Never null: a null amount makes the first term false. Written without
+    # coalesce so the comparison pushes down into Parquet scans.
+    return c.isNotNull() & ~F.isnan(c) & (c > 0)
 
 
 def valid_card(card: str = "card1") -> Column:

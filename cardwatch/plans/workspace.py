@@ -72,7 +72,12 @@ class Workspace:
                           lambda: quality.dedup_transactions(self.table("txn_landing")))
 
     def silver(self) -> DataFrame:
-        return self.memo("silver", lambda: quality.expect_or_drop(self.deduplicated()))
+        """The deduplicated table filtered by the drop rules.
+
+        Not written separately: the rule predicates push down into the scan
+        of the written deduplicated table, which saves a second full copy.
+        """
+        return quality.expect_or_drop(self.deduplicated())
 
     def behavior(self) -> DataFrame:
         return self.memo("card_behavior", lambda: behavior.card_behavior(self.silver()))

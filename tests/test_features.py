@@ -42,8 +42,9 @@ def test_lookup_returns_one_row_per_known_id(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     silver = Workspace.of(spark, small_dir).silver()
     plan = policies.small_txn_velocity(silver)._jdf.queryExecution().executedPlan().toString()
-    assert "LessThan(TransactionAmt,5.0)" in plan
-    assert "ReadSchema: struct<TransactionID:bigint,TransactionDT:bigint,TransactionAmt:double,card1:bigint>" in plan \
-        or "card4" not in plan
+    assert "LessThan(TransactionAmt,5.0)" in plan and "GreaterThan(TransactionAmt,0.0)" in plan
+    assert ("ReadSchema: struct<TransactionID:bigint,TransactionDT:bigint,"
+            "TransactionAmt:double,card1:bigint>") in plan
