@@ -41,3 +41,21 @@ def test_encode_writes_explicit_nulls_and_round_trips(spark):
     assert msg.key is None
     obj = json.loads(msg.value)
     assert obj == {"TransactionID": 1, "TransactionAmt": None, "card1": None, "P_emaildomain": "x y"}
+
+
+def test_landing_rows_round_trip_through_messages(spark, small_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cardwatch.schemas import LANDING_SCHEMA
+    landing = spark.read.schema(LANDING_SCHEMA).parquet(os.path.join(small_dir, "txn_landing.parquet"))
+    encoded = encode_json(landing)
+    decoded = encoded.select(F.from_json("value", LANDING_SCHEMA).alias("r")).select("r.*")
+    expected = landing.withColumn("TransactionAmt", F.when(~F.isnan("TransactionAmt"),
+                                                           F.col("TransactionAmt")))
+    assert encoded.count() == landing.count()
+    assert decoded.exceptAll(expected).count() == 0
+    assert expected.exceptAll(decoded).count() == 0
+    sample = json.loads(encoded.first().value)
+    assert set(sample) == set(landing.columns) and sample["landed_at"].endswith("Z")
