@@ -51,3 +51,19 @@ def test_order_chronologically_numbers_rows_in_order(spark):
     assert [r.seq for r in out] == list(range(1, 201))
     keys = [(r.TransactionDT, r.TransactionID) for r in out]
     assert keys == sorted(keys)
+
+
+def test_replay_export_files_follow_seq(spark, small_dir):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from cardwatch.plans import medallion
+    out = medallion.order_chronologically(spark, small_dir)
+    folder = out.inputFiles()[0].replace("file:", "").rsplit("/", 1)[0]
+    seqs = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
+        seqs.extend(pq.read_table(path, columns=["seq"]).column("seq").to_pylist())
+    assert seqs == list(range(1, len(seqs) + 1))
+    assert len(seqs) == spark.read.parquet(os.path.join(small_dir, "txn_landing.parquet")).count()
