@@ -68,3 +68,15 @@ def test_unknown_and_null_ids_score_null(spark):
            model.score_by_key(req, feats.drop("isFraud"), fitted).collect()}
     assert out[1] == out[2] and out[1] is not None
     assert out[3] is None and out[4] is None
+
+
+def test_split_of_label_table_is_exact(spark, small_dir):
+    from cardwatch.plans import model as model_jobs
+    split = model_jobs.stratified_split(spark, small_dir)
+    counts = {}
+    for r in split.groupBy("isFraud", "split").count().collect():
+        counts.setdefault(r.isFraud, {})[r.split] = r["count"]
+    for cls, parts in counts.items():
+        n = parts.get("test", 0) + parts.get("train", 0)
+        assert parts.get("test", 0) == int(n * 0.2 + 0.5)
+    assert split.count() == split.select("TransactionID").distinct().count()
