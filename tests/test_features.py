@@ -48,3 +48,23 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "LessThan(TransactionAmt,5.0)" in plan and "GreaterThan(TransactionAmt,0.0)" in plan
     assert ("ReadSchema: struct<TransactionID:bigint,TransactionDT:bigint,"
             "TransactionAmt:double,card1:bigint>") in plan
+
+
+def test_decisions_reduce_to_latest_recognised_label(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    # Made-up analyst audit log for the test.
+    rows = [(1, 10, "a", "Pending", t, None),
+            (2, 10, "a", "  APPROVE as Fraud ", t + dt.timedelta(hours=1), None),
+            (2, 10, "a", "  APPROVE as Fraud ", t + dt.timedelta(hours=1), None),
+            (3, 11, "b", "Dismiss as false positive", t, None),
+            (4, 11, "b", "approve as fraud", t, None),
+            (5, 12, "c", "approve as fraud", t, None),
+            (6, 12, "c", "pending", t + dt.timedelta(days=1), None),
+            (7, 13, "d", None, t, None),
+            (8, 13, "d", "escalated", t, None)]
+    log = spark.createDataFrame(rows, "decision_id long, TransactionID long, analyst_id string, "
+                                      "decision string, decided_at timestamp, comment string")
+    out = {r.TransactionID: (r.label, r.decision_id)
+           for r in features.decisions_to_labels(log).collect()}
+    assert out == {10: (1, 2), 11: (1, 4)}
