@@ -80,3 +80,20 @@ def test_split_of_label_table_is_exact(spark, small_dir):
         n = parts.get("test", 0) + parts.get("train", 0)
         assert parts.get("test", 0) == int(n * 0.2 + 0.5)
     assert split.count() == split.select("TransactionID").distinct().count()
+
+
+def test_split_counts_for_many_class_sizes(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.integers(0, 40), st.integers(1, 120))
+    def check(n_pos, n_neg):
+        counts = {(r.isFraud, r.split): r["count"] for r in
+                  model.stratified_split(labelled(spark, n_pos, n_neg))
+                       .groupBy("isFraud", "split").count().collect()}
+        for cls, n in ((1, n_pos), (0, n_neg)):
+            assert counts.get((cls, "test"), 0) == int(n * 0.2 + 0.5)
+            assert counts.get((cls, "test"), 0) + counts.get((cls, "train"), 0) == n
+
+    check()

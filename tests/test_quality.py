@@ -67,3 +67,13 @@ def test_replay_export_files_follow_seq(spark, small_dir):
         seqs.extend(pq.read_table(path, columns=["seq"]).column("seq").to_pylist())
     assert seqs == list(range(1, len(seqs) + 1))
     assert len(seqs) == spark.read.parquet(os.path.join(small_dir, "txn_landing.parquet")).count()
+
+
+def test_dedup_does_not_depend_on_partitioning(spark, small_dir):
+    import os
+
+    from cardwatch.schemas import LANDING_SCHEMA
+    landing = spark.read.schema(LANDING_SCHEMA).parquet(os.path.join(small_dir, "txn_landing.parquet"))
+    a = quality.dedup_transactions(landing.repartition(1))
+    b = quality.dedup_transactions(landing.repartition(13, "card1"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
