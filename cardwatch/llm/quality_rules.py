@@ -116,14 +116,14 @@ def _probability(good: float, accuracy: list[float], votes: tuple[int, ...]) ->
 
 
 def quality_posterior(docs: DataFrame, text: str = "text", good_share: float = 0.8) -> DataFrame:
-    """``docs`` with their measures and ``p_good``, the probability that the rules' votes come from a good text.
+    """Measures of each row and ``p_good``, the probability that the rules' votes come from a good text.
 
-    A null text is an empty one. Column names of the measures must be free in
+    Returns the columns of ``docs`` but the text, and those two kinds. A null text is an empty one. Column names of the measures must be free in
     ``docs``. Accuracies are learned from all rows; ``good_share`` is the
     share of good texts to expect, which votes of junk alone cannot tell.
     """
     votes = rule_votes()
-    scored = measured(docs, text)
+    scored = materialize(measured(docs, text).drop(text), "text-measures")
     patterns = materialize(scored.select(*(v.alias(k) for k, v in votes.items())).groupBy(*votes).count(),
                            "vote-patterns")
     accuracy = estimate_accuracies([(tuple(r[:-1]), r[-1]) for r in sorted(patterns.collect())], good_share)
