@@ -72,14 +72,14 @@ def _step(path, signature="signature"):
 
 
 def _nodes(signatures: DataFrame, trees: int) -> DataFrame:
-    """Members of every node worth comparing: ``node, size, rep``.
+    """Members of every node worth comparing: ``tree, node, size, rep``.
 
     Branching stops where a node has at most ``NODE_ROWS`` documents, so only
     documents of larger nodes go on to the next level.
     """
     level = signatures.select("rep", "signature", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    level = level.select("rep", "signature", F.xxhash64("tree").alias("path"))
-    level = level.withColumn("path", _step(F.col("path"))).select("rep", _step(F.col("path")).alias("path"))
+    level = level.select("rep", "tree", "signature", F.xxhash64("tree").alias("path"))
+    level = level.withColumn("path", _step(F.col("path"))).select("rep", "tree", _step(F.col("path")).alias("path"))
     found = None
     for depth in range(2, MAX_DEPTH + 1):
         level = materialize(level, "tree-level")
@@ -88,86 +88,143 @@ def _nodes(signatures: DataFrame, trees: int) -> DataFrame:
         members = level.join(sizes, "path")
         last = depth == MAX_DEPTH or sizes.where(F.col("size") > NODE_ROWS).isEmpty()
         small = members if last else members.where(F.col("size") <= NODE_ROWS)
-        small = small.select(F.col("path").alias("node"), "size", "rep")
+        small = small.select("tree", F.col("path").alias("node"), "size", "rep")
         found = small if found is None else found.unionByName(small)
         if last:
             return found
         level = (members.where(F.col("size") > NODE_ROWS).join(signatures, "rep")
-                        .select("rep", _step(F.col("path")).alias("path")))
+                        .select("rep", "tree", _step(F.col("path")).alias("path")))
 
 
-def _likely_pairs(threshold: float):
-    """Pairs of one cell whose signatures agree about as often as the threshold asks.
+def _with_homes(signatures: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+    """Signatures of the documents in any node, with the node's number in every tree (0: alone there)."""
+    own = nodes.groupBy("rep").agg(F.map_from_entries(F.collect_list(F.struct("tree", "node"))).alias("of"))
+    homes = F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda tree: F.coalesce(F.element_at("of", tree), F.lit(0)))
+    return materialize(signatures.join(own.select("rep", homes.alias("homes")), "rep"), "node-signatures")
 
-    The margin is four standard deviations of the estimate. Before any links
-    are known, a document reports its most similar partner and the cell's
-    first document; later, all partners outside its own component. Rows come
-    sorted by cell.
+
+def _partners(threshold: float):
+    """For each document of a cell, the earlier ones that are likely partners in another component.
+
+    Likely means that the signatures agree about as often as the threshold
+    asks, less four standard deviations of that estimate. A pair that meets in
+    several trees counts in the first of them.
     """
     least = math.floor(SIGNATURE * (threshold - 4 * math.sqrt(threshold * (1 - threshold) / SIGNATURE)))
 
-    def compare(cell: pa.Table) -> list[tuple[int, int]]:
-        rep, label, block = (cell[c].to_numpy() for c in ("rep", "label", "block"))
-        tokens = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint16).reshape(len(rep), SIGNATURE)
-        across, known = cell["i"][0] != cell["j"][0], cell["known"][0].as_py()
-        out = []
-        for k in range(1, len(rep)):
+    def partners(cell: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        label, block = cell["label"].to_numpy(), cell["block"].to_numpy()
+        tokens = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint16).reshape(len(label), SIGNATURE)
+        homes = cell["homes"].combine_chunks().flatten().to_numpy().reshape(len(label), -1)
+        tree, across = cell["tree"][0].as_py() - 1, cell["i"][0] != cell["j"][0]
+        for k in range(1, len(label)):
             agree = (tokens[:k] == tokens[k]).sum(axis=1)
             close = (agree >= least) & (label[:k] != label[k])
             if across:
                 close &= block[:k] != block[k]
-            partners = np.flatnonzero(close)
-            if not known and len(partners) > 2:
-                partners = {int(partners[0]), int(np.where(close, agree, 0).argmax())}
-            out += [(max(rep[k], rep[x]), min(rep[k], rep[x])) for x in partners]
-        return out
+            found = np.flatnonzero(close)
+            if tree and len(found):
+                met = (homes[found, :tree] == homes[k, :tree]) & (homes[k, :tree] != 0)
+                found = found[~met.any(axis=1)]
+            if len(found):
+                yield k, found, agree[found]
+    return partners
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells in whole_groups(batches, ["node", "i", "j"]):
-            out = [pair for cell in cells for pair in compare(cell)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
-    return pairs
+
+_CELL = ["node", "i", "j"]
 
 
-def _candidates(nodes: DataFrame, signatures: DataFrame, threshold: float, labels: DataFrame | None) -> DataFrame:
-    """Likely pairs ``a > b`` of all nodes.
+def _cells(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Deal labelled node members to the cells in which they are compared.
 
     A node above ``NODE_ROWS`` documents (they agree on every token chosen so
     far) is dealt into blocks, and every two blocks meet in a cell of their
-    own, so no task holds more than two blocks. Nodes whose documents are all
-    connected already have nothing more to tell.
+    own, so no task holds more than two blocks.
     """
-    blocks = F.ceil(F.col("size") / NODE_ROWS).cast("int")
-    if labels is None:
-        members = nodes.withColumn("label", F.col("rep")).withColumn("known", F.lit(False))
-    else:
-        members = (nodes.join(labels.select(F.col("id").alias("rep"), "component_id"), "rep", "left")
-                        .withColumn("label", F.coalesce("component_id", "rep")).drop("component_id")
-                        .withColumn("known", F.lit(True)))
-        members = materialize(members, "labelled-nodes")
-        mixed = materialize(members.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                                   .where("low < high").select("node"), "mixed-nodes")
-        members = members.join(mixed, "node", "left_semi")
-    members = members.withColumn("blocks", blocks).withColumn(
+    members = nodes.withColumn("blocks", F.ceil(F.col("size") / NODE_ROWS).cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("rep", "node"), F.col("blocks")).cast("int"))
     cells = (members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
                     .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
-    return (cells.join(signatures, "rep")
-                 .select("node", "i", "j", "block", "rep", "label", "known", "signature",
-                         F.xxhash64("node", "rep").alias("order"))
-                 .repartition("node", "i", "j").sortWithinPartitions("node", "i", "j", "order", "rep")
-                 .mapInArrow(_likely_pairs(threshold), "a long, b long").distinct())
+    return cells.join(signatures, "rep").select("tree", *_CELL, "block", "rep", "label", "signature", "homes")
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_CELL).sortWithinPartitions(*_CELL, F.xxhash64("node", "rep"), "rep")
+
+
+def _first_pairs(nodes: DataFrame, signatures: DataFrame, threshold: float) -> DataFrame:
+    """Likely pairs ``a > b``: each document with its most similar partner and its first one in every cell."""
+    partners = _partners(threshold)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_groups(batches, _CELL):
+            out = []
+            for cell in cells:
+                rep = cell["rep"].to_numpy()
+                for k, found, agree in partners(cell):
+                    out += [(max(rep[k], rep[x]), min(rep[k], rep[x])) for x in {found[0], found[agree.argmax()]}]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
+    cells = _cells(nodes.withColumn("label", F.col("rep")), signatures)
+    return _by_cell(cells).mapInArrow(pairs, "a long, b long").distinct()
+
+
+def _remaining_links(nodes: DataFrame, signatures: DataFrame, labels: DataFrame, texts: DataFrame, size: int,
+                     percent: int) -> DataFrame:
+    """All confirmed links between different components that meet in a node.
+
+    Nodes whose documents are connected already have nothing more to tell. Of
+    the others, only documents with a likely partner send their shingle sets,
+    once to each cell, and only true links come out of it.
+    """
+    partners = _partners(percent / 100)
+
+    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_groups(batches, _CELL):
+            for cell in cells:
+                keep = np.zeros(len(cell), bool)
+                for k, found, _ in partners(cell):
+                    keep[k] = keep[found] = True
+                if keep.any():
+                    yield from cell.filter(pa.array(keep)).combine_chunks().to_batches()
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in whole_groups(batches, _CELL):
+            out = []
+            for cell in cells:
+                rep = cell["rep"].to_numpy()
+                sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()]
+                for k, found, _ in partners(cell):
+                    out += [(rep[k], rep[x]) for x in found[_similar(sets[k], [sets[x] for x in found], percent)]]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    members = nodes.join(labels.select(F.col("id").alias("rep"), "component_id"), "rep", "left")
+    members = materialize(members.withColumn("label", F.coalesce("component_id", "rep")).drop("component_id"),
+                          "labelled-nodes")
+    mixed = materialize(members.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                               .where("low < high").select("node"), "mixed-nodes")
+    cells = _cells(members.join(mixed, "node", "left_semi"), signatures)
+    cells = materialize(_by_cell(cells).mapInArrow(involved, cells.schema), "likely-members")
+    sets = texts.join(cells.select("rep").distinct(), "rep", "left_semi").mapInArrow(
+        _shingle_sets(size), "rep long, shingles binary")
+    return materialize(_by_cell(cells.join(materialize(sets, "shingle-sets"), "rep"))
+                       .mapInArrow(links, "a long, b long").distinct(), "links")
+
+
+def _similar(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sorted sets have ``100 * intersection >= percent * union`` with this one."""
+    sizes = np.array([len(x) for x in others])
+    joined = np.concatenate(others)
+    shared = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    both = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * both >= percent * (len(own) + sizes - both)
 
 
 def _confirm(percent: int):
-    """Keep pairs whose full sets have ``100 * intersection >= percent * union``."""
+    """Keep pairs whose full sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            sets = [[np.frombuffer(s, np.uint64) for s in batch.column(c).to_pylist()] for c in ("set_a", "set_b")]
+            keep = [bool(_similar(x, [y], percent)[0]) for x, y in zip(*sets, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return confirm
 
@@ -212,10 +269,9 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(signatures.select("rep"), "rep", "left_semi")
 
     nodes = materialize(_nodes(signatures, trees), "nodes")
-    links = _confirmed(_candidates(nodes, signatures, percent / 100, None), texts, shingle_words, percent)
-    more = _confirmed(_candidates(nodes, signatures, percent / 100, components(links)), texts, shingle_words,
-                      percent)
-    links = links.unionByName(more)
+    signatures = _with_homes(signatures, nodes, trees)
+    links = _confirmed(_first_pairs(nodes, signatures, percent / 100), texts, shingle_words, percent)
+    links = links.unionByName(_remaining_links(nodes, signatures, components(links), texts, shingle_words, percent))
 
     same = known.join(reps, key).select("doc_id", "rep").where("doc_id != rep").distinct()
     if not known.groupBy("doc_id").count().where("count > 1").isEmpty():
