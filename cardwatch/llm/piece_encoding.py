@@ -26,6 +26,8 @@ SPACE = "▁"
 INDEXED = 16
 # Words whose ids a task remembers.
 REMEMBERED = 500_000
+# Bytes of text in a batch: matching the vocabulary costs the same for large and small ones.
+BATCH_BYTES = 4 << 20
 
 
 class PieceCodec:
@@ -128,6 +130,9 @@ class PieceCodec:
         split = []
         for text in texts:
             # Pieces hold spaces only in front, so a word with the spaces before it is encoded by itself.
+            if text and SPACE not in text and "  " not in text and text[0] != " " and text[-1] != " ":
+                split.append([SPACE + word for word in text.split(" ")])
+                continue
             parts = (SPACE + text.replace(" ", SPACE)).split(SPACE) if text else []
             words, spaces = [], ""
             for part in parts[1:]:
@@ -146,7 +151,10 @@ class PieceCodec:
         return [np.concatenate([self.words[w] for w in words]) if words else none for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, without the space that encoding put in front."""
+        """The text of some ids, without the space that encoding put in front.
+
+        A text's own "▁" comes back as a space, as the model has no other piece for it.
+        """
         return b"".join(self.text_of[i] for i in ids.tolist()).decode("utf-8", "replace").removeprefix(" ")
 
 
@@ -159,7 +167,7 @@ def _codec_rows(docs: DataFrame, model_file: str, rows, schema: str) -> DataFram
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``ids`` of every row; a null text is an empty one, which has no ids."""
     def rows(codec: PieceCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, block_bytes=BATCH_BYTES):
             ids = codec.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
                                              ["doc_id", "ids"])
@@ -172,7 +180,7 @@ def encoding_summary(docs: DataFrame, model_file: str) -> DataFrame:
     import zlib
 
     def rows(codec: PieceCodec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, block_bytes=BATCH_BYTES):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = codec.encode(texts)
             yield pa.RecordBatch.from_arrays(
