@@ -39,11 +39,14 @@ def _join_runs(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return joined, np.searchsorted(first, rows)
 
 
-def _toss(labels: np.ndarray) -> np.ndarray:
-    """A coin-tossing step: the lowest bit in which a label differs from the one before, and its value."""
+def _toss(labels: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A coin-tossing step: the lowest bit in which a label differs from the one before, and its value.
+
+    At the positions ``begins`` a text starts, which has nothing before it.
+    """
     before = np.empty_like(labels)
     before[1:] = labels[:-1]
-    before[0] = ~labels[0]
+    before[begins] = ~labels[begins]
     differs = labels ^ before
     lowest = differs & (~differs + np.uint64(1))
     place = np.log2(np.maximum(lowest, np.uint64(1)).astype(np.float64)).astype(np.uint64)
@@ -60,10 +63,12 @@ def parse(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(names):
         return names, rows
     names, rows = _join_runs(names, rows)
-    labels = _toss(_toss(_toss(names)))
+    begins = rows[:-1][rows[:-1] < rows[1:]]
+    labels = _toss(_toss(_toss(names, begins), begins), begins)
     cut = np.zeros(len(names), bool)
     cut[1:-1] = (labels[1:-1] < labels[:-2]) & (labels[1:-1] <= labels[2:])
-    cut[rows[:-1][rows[:-1] < len(names)]] = True
+    cut[rows[1:][rows[:-1] < rows[1:]] - 1] = False  # the last name of a text has no neighbour to be less than
+    cut[begins] = True
     first = np.flatnonzero(cut)
     place = np.arange(len(names)) - np.repeat(first, np.diff(np.append(first, len(names))))
     phrases = mix(np.add.reduceat(mix(names) * (constants(int(place.max()) + 1, seed=3)[place]), first))
