@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.stats import exact_mean
+from cardwatch.functions.stats import MONEY_DECIMAL, exact_mean
 from cardwatch.operators.timewindows import prefix_aggregates, window_sum
 
 BEHAVIOR_COLUMNS = ["txn_count", "avg_amt", "stddev_amt"]
@@ -37,13 +37,16 @@ def enrich_transactions(silver: DataFrame, behavior: DataFrame,
     return joined.select(*silver.columns, *BEHAVIOR_COLUMNS)
 
 
-def _stats_from_sums(n, s1, s2):
-    """Mean and sample deviation from a count and exact sums of x and x^2."""
-    nd = n.cast("double")
-    mean = F.when(n > 0, s1.cast("double") / nd)
-    var = F.when(n > 1, F.greatest(
-        (s2.cast("double") - s1.cast("double") * s1.cast("double") / nd) / (nd - 1), F.lit(0.0)))
-    return mean, F.sqrt(var)
+def _deviation(n: Column, total: Column, squares: Column) -> Column:
+    """Sample deviation from a count and exact sums of whole millionths and of their squares.
+
+    The difference of the two large terms is taken in exact decimals, so equal
+    amounts give exactly zero; only sums beyond 38 digits fall back to doubles.
+    """
+    exact = F.try_subtract(F.try_multiply(squares, n.cast("decimal(12,0)")), F.try_multiply(total, total)).cast("double")
+    t = total.cast("double")
+    spread = F.greatest(F.coalesce(exact, squares.cast("double") * n - t * t), F.lit(0.0))
+    return F.when(n > 1, F.sqrt(spread / (n.cast("double") * (n - 1))) / 1e6)
 
 
 def rolling_card_behavior(silver: DataFrame, seconds: int | None = None,
@@ -56,24 +59,19 @@ def rolling_card_behavior(silver: DataFrame, seconds: int | None = None,
     that many seconds earlier count. Sums are exact decimals, so the result
     does not depend on how rows are split into buckets or partitions.
     """
-    x = F.col(amount).cast("decimal(20,4)")
+    x = F.col(amount).cast(MONEY_DECIMAL)
+    units = (F.col(amount).cast("decimal(20,6)") * 1_000_000).cast("decimal(20,0)")
+    sums = {"_n": F.lit(1).cast("bigint"), "_s1": x, "_u1": units, "_u2": (units * units).cast("decimal(38,0)")}
     rows = silver.select("TransactionID", card, time_col, amount)
     if seconds is None:
-        stats = prefix_aggregates(
-            rows, [card], time_col,
-            {"_n": (F.lit(1).cast("bigint"), "sum"),
-             "_s1": (x, "sum"),
-             "_s2": ((x * x).cast("decimal(38,8)"), "sum")},
-            bucket_seconds=bucket_seconds)
+        stats = prefix_aggregates(rows, [card], time_col, {k: (v, "sum") for k, v in sums.items()},
+                                  bucket_seconds=bucket_seconds)
     else:
-        stats = window_sum(rows, [card], time_col, int(seconds), 1,
-                          {"_n": F.lit(1).cast("bigint"), "_s1": x,
-                           "_s2": (x * x).cast("decimal(38,8)")},
-                          bucket_seconds=bucket_seconds)
-    mean, sd = _stats_from_sums(F.col("_n"), F.col("_s1"), F.col("_s2"))
+        stats = window_sum(rows, [card], time_col, int(seconds), 1, sums, bucket_seconds=bucket_seconds)
+    n = F.col("_n")
     return stats.select(
         "TransactionID",
-        F.col("_n").cast("bigint").alias("prior_txn_count"),
-        mean.alias("prior_avg_amt"),
-        sd.alias("prior_stddev_amt"),
+        n.cast("bigint").alias("prior_txn_count"),
+        F.when(n > 0, F.col("_s1").cast("double") / n.cast("double")).alias("prior_avg_amt"),
+        _deviation(n, F.col("_u1"), F.col("_u2")).alias("prior_stddev_amt"),
     )

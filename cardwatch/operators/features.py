@@ -139,7 +139,7 @@ def decisions_to_labels(decisions: DataFrame) -> DataFrame:
     label. ``max_by`` runs as a partial aggregate, so a transaction with a
     long audit trail is reduced map-side.
     """
-    text = F.lower(F.trim(F.col("decision")))
+    text = F.lower(F.regexp_replace("decision", r"^\s+|\s+$", ""))
     label = F.lit(None).cast("int")
     for phrase, value in DECISION_LABELS.items():
         label = F.when(text == phrase, F.lit(value if value is not None else -1)).otherwise(label)

@@ -83,17 +83,13 @@ def _named(labels: DataFrame, id_map: DataFrame, label: str, out: str) -> DataFr
                   .select(F.col("_name").alias("id"), F.col("_lname").alias(out)))
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def prepare_edges(edges: DataFrame) -> DataFrame:
-    """Hash-partition the edges by source once and checkpoint them.
+    """Checkpoint the edges for the rounds that follow.
 
-    Later rounds join the labels on ``src``; keeping this layout avoids
-    reshuffling the (larger) edge table every round.
+    They are not partitioned by source, as Spark could then no longer split
+    the edges of a hub when it joins the labels.
     """
-    return edges.repartition(_partitions(edges), "src").checkpoint(eager=True)
+    return edges.checkpoint(eager=True)
 
 
 def propagate_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,7 +159,8 @@ def _adjacency(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     adj = _adjacency(pairs)
     low = adj.groupBy("u").agg(F.min("v").alias("m"))
-    low = low.select("u", F.least("m", "u").alias("m"))
+    # Written before the join, so that Spark can split a hub's pairs.
+    low = low.select("u", F.least("m", "u").alias("m")).checkpoint(eager=True)
     return (adj.where(F.col("v") > F.col("u")).join(low, "u")
                .select(F.col("v").alias("u"), F.col("m").alias("v"))
                .where(F.col("u") != F.col("v")).distinct())
@@ -171,7 +168,7 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     adj = _adjacency(pairs).where(F.col("v") < F.col("u"))
-    low = adj.groupBy("u").agg(F.min("v").alias("m"))
+    low = adj.groupBy("u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     moved = (adj.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                 .where(F.col("u") != F.col("v")))
     return moved.unionByName(low.select("u", F.col("m").alias("v"))).distinct()
@@ -224,7 +221,7 @@ def card_graph_features(labels: DataFrame, label: str = "component_id") -> DataF
     adaptive skew-join splitting (or a runtime broadcast) keeps it balanced.
     """
     lab = labels.select("id", F.col(label).alias("component_id"))
-    sizes = lab.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    sizes = lab.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")).checkpoint(eager=True)
     cards = lab.where(F.col("id").startswith("card_"))
     return (cards.join(sizes, "component_id")
                  .select(F.expr("try_cast(substring(id, 6) AS BIGINT)").alias("card1"),

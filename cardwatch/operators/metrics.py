@@ -118,30 +118,37 @@ def latency_summary(requests: DataFrame, value: str = "latency_ms",
 
 
 def approx_latency_percentiles(requests: DataFrame, by: str = "endpoint_version",
-                               value: str = "latency_ms", exact_below: int = 10_000,
-                               accuracy: int = 100_000) -> DataFrame:
+                               value: str = "latency_ms", accuracy: int = 100_000) -> DataFrame:
     """Median and 99th percentile per group from a mergeable quantile sketch.
 
-    Groups with fewer than ``exact_below`` values are answered exactly from
-    their sorted values (bounded work); larger groups use
-    ``percentile_approx`` whose rank error, n / accuracy plus one position of
-    definition, stays within 1% of n.
+    The sketch answers a fixed grid of a thousand quantiles, of which the one
+    at the wanted position is taken, whatever the group's size.
     """
-    vals = requests.where(F.col(value).isNotNull()).select(by, value)
-    sizes = vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_ms"))
-    small = sizes.where(F.col("n") < exact_below).select(by)
-    large = sizes.where(F.col("n") >= exact_below).select(by)
-
-    small_vals = vals.join(small, by, "left_semi")
-    exact = small_vals.groupBy(by).agg(F.sort_array(F.collect_list(value)).alias("_s"),
-                                       F.count(F.lit(1)).alias("_n"))
-    exact = exact.select(by,
-                         F.element_at("_s", (_position(F.col("_n"), "p50") + 1).cast("int"))
-                          .alias("p50_ms"),
-                         F.element_at("_s", (_position(F.col("_n"), "p99") + 1).cast("int"))
-                          .alias("p99_ms"))
-    approx = (vals.join(large, by, "left_semi").groupBy(by)
-                  .agg(F.percentile_approx(value, [0.5, 0.99], accuracy).alias("_q"))
-                  .select(by, F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p99_ms")))
-    return (sizes.join(exact.unionByName(approx), by)
-                 .select(by, F.col("n").cast("bigint"), "mean_ms", "p50_ms", "p99_ms"))
+    grid = [i / 1000 for i in range(1, 1001)]
+    sketch = requests.where(F.col(value).isNotNull()).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_ms"),
+        F.percentile_approx(value, grid, accuracy).alias("_q"))
+
+    def at(which: str):
+        place = F.floor((_position(F.col("n"), which) + 1) * 1000 / F.col("n"))
+        return F.element_at("_q", F.greatest(place, F.lit(1)).cast("int"))
+    return sketch.select(by, F.col("n").cast("bigint"), "mean_ms", at("p50").alias("p50_ms"),
+                         at("p99").alias("p99_ms"))
+
+
+def median_floor(df: DataFrame, value: str) -> DataFrame:
+    """One row ``median``: the middle of a long column, or the floored mean of the middle two.
+
+    Counts per distinct value and finds the middle with distributed running
+    totals, so no task sees all values.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("c"))
+    total = counts.agg(F.sum("c").alias("_n"))
+    placed = running_totals(counts, "_v", ["c"]).crossJoin(F.broadcast(total))
+
+    def holds(position):
+        return (F.col("c_before") <= position) & (position < F.col("c_upto"))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    return placed.agg(F.max(F.when(holds(low), F.col("_v"))).alias("_a"),
+                      F.max(F.when(holds(high), F.col("_v"))).alias("_b")).select(
+        (F.col("_a") + F.floor((F.col("_b") - F.col("_a")) / 2)).cast("bigint").alias("median"))

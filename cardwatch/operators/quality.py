@@ -22,16 +22,11 @@ ARRIVAL_ORDER = ["landed_at", "TransactionDT", "TransactionAmt", "ProductCD", "c
 def first_by_order(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (ascending, nulls first).
 
-    Runs as a hash aggregate with ``min_by``, so repeated rows of a hot key
-    are combined map-side before the shuffle instead of sorting the whole
-    group in one task.
+    Spark plans the rank filter as a limit per partition before the shuffle,
+    so of a key's repeated rows one per partition travels.
     """
-    cols = [c for c in df.columns]
-    ordering = F.struct(*[F.col(c) for c in order])
-    picked = (df.groupBy(*keys)
-                .agg(F.min_by(F.struct(*[F.col(c) for c in cols if c not in keys]), ordering)
-                     .alias("_row")))
-    return picked.select(*keys, "_row.*").select(*cols)
+    first = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return df.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
 
 
 def dedup_transactions(landing: DataFrame, key: str = "TransactionID",

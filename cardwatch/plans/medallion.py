@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import features as feat
 from cardwatch.operators import quality
+from cardwatch.operators.metrics import median_floor
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import data_path, scratch_path
 from cardwatch.sources import messages as msg
@@ -95,9 +96,8 @@ def upsert_corrections(spark: SparkSession, data_dir: str, cutoff=None) -> DataF
     if cutoff is None:
         # Median landing instant, interpolated between the middle rows and
         # truncated to whole microseconds.
-        median = F.percentile(F.unix_micros("landed_at"), F.lit(0.5))
-        cutoff_col = landing.agg(
-            F.timestamp_micros(F.floor(median).cast("bigint")).alias("_cutoff"))
+        cutoff_col = median_floor(landing.select(F.unix_micros("landed_at").alias("t")), "t").select(
+            F.timestamp_micros("median").alias("_cutoff"))
     else:
         cutoff_col = spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("_cutoff"))
     tagged = landing.crossJoin(F.broadcast(cutoff_col))

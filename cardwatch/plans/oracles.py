@@ -264,14 +264,13 @@ LEAK_FREE_CARD_STATISTICS_SQL = _with(_SILVER, """
 SELECT TransactionID, n AS prior_txn_count,
        CASE WHEN n > 0 THEN CAST(s1 AS DOUBLE) / n END AS prior_avg_amt,
        CASE WHEN n > 1 THEN sqrt(greatest(
-         (CAST(s2 AS DOUBLE) - CAST(s1 AS DOUBLE) * CAST(s1 AS DOUBLE) / n) / (n - 1), 0.0)) END
+         CAST(n * u2 - u1 * u1 AS DOUBLE) / (CAST(n AS DOUBLE) * (n - 1)), 0.0)) / 1e6 END
          AS prior_stddev_amt
 FROM (
   SELECT TransactionID, count(*) OVER w AS n,
-         sum(CAST(TransactionAmt AS DECIMAL(20,4))) OVER w AS s1,
-         sum(CAST(CAST(TransactionAmt AS DECIMAL(20,4)) * CAST(TransactionAmt AS DECIMAL(20,4))
-                  AS DECIMAL(38,8))) OVER w AS s2
-  FROM silver
+         sum(CAST(TransactionAmt AS DECIMAL(28,8))) OVER w AS s1,
+         CAST(sum(units) OVER w AS HUGEINT) AS u1, CAST(sum(units * units) OVER w AS HUGEINT) AS u2
+  FROM (SELECT *, CAST(CAST(TransactionAmt AS DECIMAL(20,6)) * 1000000 AS HUGEINT) AS units FROM silver)
   WINDOW w AS (PARTITION BY card1 ORDER BY TransactionDT
                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""")
 SMALL_CHARGE_BURSTS_SQL = _with(_POLICIES, "SELECT * FROM bursts")

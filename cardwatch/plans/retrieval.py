@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import graph, investigation, retrieval
 from cardwatch.operators.features import lookup_rows, risk_flags
+from cardwatch.operators.metrics import median_floor
 from cardwatch.plans.features import requested_ids
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import materialize, scratch_path
 from cardwatch.sources import corpus as corp
-from cardwatch.sources.tables import read_csv, write_csv
+from cardwatch.sources.tables import write_csv
 
 # Scores above this probability are sent to investigation.
 RISK_THRESHOLD = 0.5
@@ -46,8 +47,8 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _snapshots(ws: Workspace, cutoff=None):
     docs = ws.table("case_docs")
     if cutoff is None:
-        median = F.percentile(F.unix_micros("updated_at"), F.lit(0.5))
-        c = docs.agg(F.timestamp_micros(F.floor(median).cast("bigint")).alias("_c"))
+        c = median_floor(docs.select(F.unix_micros("updated_at").alias("t")), "t").select(
+            F.timestamp_micros("median").alias("_c"))
     else:
         c = ws.spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("_c"))
     early = docs.crossJoin(F.broadcast(c)).where(F.col("updated_at") < F.col("_c")).drop("_c")
@@ -170,16 +171,14 @@ def investigate_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does each case's latest logged summary mention the expected verdict.
 
-    The results are exported as CSV with a header and read back, so
-    multi-line summaries must survive quoting.
+    The results and their agreement are also exported as CSV with a header.
     """
     ws = Workspace.of(spark, data_dir)
     results = investigation.evaluate_agent(ws.table("eval_cases"), ws.table("agent_summaries"))
     target = scratch_path(spark, "agent_eval_results")
     write_csv(results, target)
-    back = read_csv(spark, target, schema=results.schema)
-    write_csv(investigation.verdict_agreement(back), target + "_agreement")
-    return back
+    write_csv(investigation.verdict_agreement(results), target + "_agreement")
+    return results
 
 
 def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,10 @@ def decode_json(messages: DataFrame, value_col: str = "value",
         "_v", F.call_function("try_parse_json", F.col("_text")))
     v = F.col("_v")
     is_object = F.call_function("schema_of_variant", v).startswith("OBJECT")
-    # The parser stops after the first complete value; trailing text means the
-    # record is not a single JSON object.
-    whole = F.rtrim(F.col("_text")).endswith("}")
+    # The parser stops after the first complete value. Text behind it breaks
+    # either the array or the object that the value is wrapped in here.
+    whole = (F.call_function("try_parse_json", F.concat(F.lit("["), F.col("_text"), F.lit("]"))).isNotNull()
+             & F.call_function("try_parse_json", F.concat(F.lit('{"v":'), F.col("_text"), F.lit("}"))).isNotNull())
     cols = {name: _typed_field(v, name, sql_type) for name, sql_type in MESSAGE_FIELDS}
     ok = F.coalesce(is_object & whole & cols["TransactionID"].isNotNull(), F.lit(False))
     out = [F.col(k) for k in keep] + [(~ok).alias("is_corrupt")]

@@ -32,11 +32,15 @@ def read_landing(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return reader.format(fmt).load(path)
 
 
+# How a CSV export writes a missing value, so that an empty text stays one.
+CSV_NULL = "\\N"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header; types come from ``schema`` or, when absent, inference."""
     reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                   .option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False))
+                  .option("ignoreTrailingWhiteSpace", False).option("nullValue", CSV_NULL).option("emptyValue", ""))
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -54,7 +58,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header; multi-line text is quoted so it reads back intact."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
        .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False).csv(path))
+       .option("ignoreTrailingWhiteSpace", False).option("nullValue", CSV_NULL).option("emptyValue", "").csv(path))
 
 
 def landing_columns_unchanged(df: DataFrame) -> DataFrame:

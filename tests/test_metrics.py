@@ -37,7 +37,7 @@ def test_approx_percentiles_within_one_percent_of_rank(spark):
     rows += [("small", float(i)) for i in range(1, 6)]
     df = spark.createDataFrame(rows, "endpoint_version string, latency_ms double")
     got = {r.endpoint_version: r for r in
-           metrics.approx_latency_percentiles(df, exact_below=1000).collect()}
+           metrics.approx_latency_percentiles(df).collect()}
     big = sorted(v for k, v in rows if k == "big")
     n = len(big)
     for value, target in ((got["big"].p50_ms, n // 2), (got["big"].p99_ms, int(0.99 * n) - 1)):

@@ -85,8 +85,9 @@ def test_caller_encoder_replaces_lexical_one(spark):
     assert out == {1: [3.0, 1.0], 2: [0.0, 1.0]}
 
 
-def test_chunked_exact_search_equals_single_broadcast(spark, small_dir):
+def test_exact_search_is_the_same_in_small_tiles(spark, small_dir, monkeypatch):
     emb = spark.read.parquet(os.path.join(small_dir, "embeddings.parquet"))
     whole = sorted(retrieval.similarity_topk(emb).collect())
-    chunked = sorted(retrieval.similarity_topk(emb, max_broadcast_rows=120).collect())
+    monkeypatch.setattr(retrieval, "TILE_ROWS", 120)
+    chunked = sorted(retrieval.similarity_topk(emb).collect())
     assert whole == chunked
