@@ -11,6 +11,7 @@ before it if only those two are merged.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,8 +43,12 @@ class PieceCodec:
         self.scores = {p: processor.get_score(i) for i, p in enumerate(self.pieces) if not any(kinds[i])}
         self.ids = {p: i for i, p in enumerate(self.pieces) if not any(kinds[i])}
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if kinds[i][1]}
-        self.text_of = [b"" if control else bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE, " ").encode()
-                        for p, (control, byte) in zip(self.pieces, kinds, strict=True)]
+        self.byte_ids = np.array([self.bytes[byte] for byte in range(256)])
+        text_of = [b"" if control else bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE, " ").encode()
+                   for p, (control, byte) in zip(self.pieces, kinds, strict=True)]
+        self.letters = np.frombuffer(b"".join(text_of), np.uint8)
+        self.n_letters = np.array([len(t) for t in text_of])
+        self.first_letter = np.cumsum(self.n_letters) - self.n_letters
         self.known = sorted(self.ids, key=lambda p: p.encode())
         self.known_bytes = [p.encode() for p in self.known]
         heads = np.array([p[:INDEXED] for p in self.known_bytes], f"S{INDEXED}")
@@ -59,9 +64,10 @@ class PieceCodec:
         parts = list(self.pieces[left] + self.pieces[right])
         while len(parts) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-            k = int(np.argmax(scores))
-            if scores[k] == -np.inf:
+            best = max(scores)
+            if best == -np.inf:
                 break
+            k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
         return parts == [self.pieces[left], self.pieces[right]]
 
@@ -88,15 +94,16 @@ class PieceCodec:
         first = np.cumsum(sizes) - sizes
         start, length, piece = self._edges(data)
         # A character outside the vocabulary is a step of its own, spelled in bytes later.
-        heads = np.flatnonzero((data & 0xC0) != 0x80)
+        begins = (data & 0xC0) != 0x80
+        heads, letter = np.flatnonzero(begins), np.cumsum(begins) - 1
         width = np.diff(np.append(heads, len(data)))
         single = np.zeros(len(data) + 1, bool)
-        single[start[length == width[np.searchsorted(heads, start)]]] = True
+        single[start[length == width[letter[start]]]] = True
         odd = ~single[heads] & ~np.isin(heads, first + sizes - 1)
         start, length = np.append(start, heads[odd]), np.append(length, width[odd])
         piece = np.append(piece, np.full(odd.sum(), -1))
-        within = start - first[np.searchsorted(first, start, side="right") - 1] + length
-        order = np.lexsort((start, within))
+        within = start - np.repeat(first, sizes)[start] + length
+        order = np.argsort(within * len(data) + start)
         start, length, piece, within = start[order], length[order], piece[order], within[order]
         last, came = np.full(len(data) + 1, -2), np.zeros(len(data) + 1, np.int64)
         last[first] = -3
@@ -112,18 +119,20 @@ class PieceCodec:
             fits[pair] = np.array([self.separate[k] for k in keys.tolist()], bool)[at]
             end = (start[a:b] + length[a:b])[fits]
             last[end], came[end] = right[fits], start[a:b][fits]
-        out = []
-        for begin, word in zip(first.tolist(), raw, strict=True):
-            ids, at = [], begin + len(word)
-            while at > begin:
-                before = int(came[at])
-                if last[at] >= 0:
-                    ids.append(int(last[at]))
-                else:
-                    ids += [self.bytes[byte] for byte in reversed(word[before - begin:at - begin])]
-                at = before
-            out.append(np.array(ids[::-1], np.int32))
-        return out
+        used, at = np.zeros(len(data) + 1, bool), first + sizes - 1
+        while len(at):
+            used[at] = True
+            at = came[at]
+            at = at[last[at] != -3]
+        ends = np.flatnonzero(used)
+        begin, piece = came[ends], last[ends]
+        n = np.where(piece >= 0, 1, ends - begin)
+        upto = np.append(0, np.cumsum(n))
+        ids = np.repeat(piece, n)
+        spelled = np.flatnonzero(ids < 0)
+        ids[spelled] = self.byte_ids[data[np.repeat(begin - upto[:-1], n)[spelled] + spelled]]
+        ids, cuts = ids.astype(np.int32), upto[np.searchsorted(ends, np.append(first, len(data)))].tolist()
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. A non-empty text gets the usual space in front."""
@@ -141,6 +150,8 @@ class PieceCodec:
                     words.append(spaces + part)
                     spaces = ""
             split.append([*words, spaces] if spaces else words)
+        if len(self.separate) > 2 * REMEMBERED:
+            self.separate.clear()
         new = list(dict.fromkeys(w for words in split for w in words if w not in self.words))
         if len(self.words) + len(new) > REMEMBERED:
             self.words.clear()
@@ -155,13 +166,22 @@ class PieceCodec:
 
         A text's own "▁" comes back as a space, as the model has no other piece for it.
         """
-        return b"".join(self.text_of[i] for i in ids.tolist()).decode("utf-8", "replace").removeprefix(" ")
+        n = self.n_letters[ids]
+        shift = self.first_letter[ids] - (np.cumsum(n) - n)
+        letters = self.letters[np.repeat(shift, n) + np.arange(n.sum())]
+        return letters.tobytes().decode("utf-8", "replace").removeprefix(" ")
+
+
+@functools.lru_cache(maxsize=1)
+def _codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a Python worker, so that they share the words it remembers."""
+    return PieceCodec(model)
 
 
 def _codec_rows(docs: DataFrame, model_file: str, rows, schema: str) -> DataFrame:
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    return docs.mapInArrow(lambda batches: rows(PieceCodec(model.value), batches), schema)
+    return docs.mapInArrow(lambda batches: rows(_codec(model.value), batches), schema)
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
