@@ -36,14 +36,16 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         around = _both_ways(pairs)
         large = materialize(around.where("v > u").join(_least_around(around), "u")
-                                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "large-star")
+                                  .select(F.col("v").alias("u"), F.col("m").alias("v")), "large-star")
         least = _least_around(large)
         pairs = materialize(large.join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
                                  .unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
                                  .where("a != b").distinct(), "small-star")
         # Done when every id points at one other, and that one at none.
-        further = pairs.join(pairs.select(F.col("a").alias("b")).distinct(), "b", "left_semi").select("a")
-        if further.unionByName(pairs.groupBy("a").count().where("count > 1").select("a")).isEmpty():
+        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e"))
+        ups = ends.groupBy("e.id").agg(F.sum("e.up").alias("ups"), F.min("e.up").alias("least"))
+        if ups.where("ups > 1 or (ups = 1 and least = 0)").isEmpty():
             break
     roots = pairs.select(F.col("b").alias("a"), "b").distinct()
     return pairs.unionByName(roots).select(F.col("a").alias("id"), F.col("b").alias("component_id"))

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.links import components
@@ -65,35 +65,44 @@ def _shingle_sets(size: int):
     return sets
 
 
-def _step(path, signature="signature"):
-    """The path one token further: the path so far picks which of the minwise tokens."""
-    token = F.expr(f"substring({signature}, 2 * cast(pmod(path, {SIGNATURE}) as int) + 1, 2)")
-    return F.xxhash64(path, token)
+def _descend(level: DataFrame, steps: int) -> DataFrame:
+    """``level`` with the paths ``p1, p2 ...`` of the next branchings below ``p0``.
+
+    The path so far picks which of the document's minwise tokens leads on, so
+    a document finds its way down alone.
+    """
+    for k in range(steps):
+        token = F.expr(f"substring(signature, 2 * cast(pmod(p{k}, {SIGNATURE}) as int) + 1, 2)")
+        level = level.withColumn(f"p{k + 1}", F.xxhash64(f"p{k}", token))
+    return level
+
+
+def _sized(level: DataFrame) -> DataFrame:
+    """``level`` with the number of documents in each node, without those that are alone."""
+    level = materialize(level, "tree-level")
+    sizes = level.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    return level.join(materialize(sizes, "node-sizes"), "path")
 
 
 def _nodes(signatures: DataFrame, trees: int) -> DataFrame:
     """Members of every node worth comparing: ``tree, node, size, rep``.
 
-    Branching stops where a node has at most ``NODE_ROWS`` documents, so only
-    documents of larger nodes go on to the next level.
+    Branching stops where a node has at most ``NODE_ROWS`` documents. Two
+    branchings part all but groups of similar documents; only documents of the
+    nodes that are still large then look at all further levels, and stay in
+    the first that is small enough, or in the last.
     """
     level = signatures.select("rep", "signature", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    level = level.select("rep", "tree", "signature", F.xxhash64("tree").alias("path"))
-    level = level.withColumn("path", _step(F.col("path"))).select("rep", "tree", _step(F.col("path")).alias("path"))
-    found = None
-    for depth in range(2, MAX_DEPTH + 1):
-        level = materialize(level, "tree-level")
-        sizes = materialize(level.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1"),
-                            "node-sizes")
-        members = level.join(sizes, "path")
-        last = depth == MAX_DEPTH or sizes.where(F.col("size") > NODE_ROWS).isEmpty()
-        small = members if last else members.where(F.col("size") <= NODE_ROWS)
-        small = small.select("tree", F.col("path").alias("node"), "size", "rep")
-        found = small if found is None else found.unionByName(small)
-        if last:
-            return found
-        level = (members.where(F.col("size") > NODE_ROWS).join(signatures, "rep")
-                        .select("rep", "tree", _step(F.col("path")).alias("path")))
+    level = _descend(level.withColumn("p0", F.xxhash64("tree")), 2)
+    members = _sized(level.select("rep", "tree", F.col("p2").alias("path")))
+    small = members.where(F.col("size") <= NODE_ROWS).select("tree", F.col("path").alias("node"), "size", "rep")
+    below = _descend(members.where(F.col("size") > NODE_ROWS).withColumnRenamed("path", "p0").join(signatures, "rep"),
+                     MAX_DEPTH - 2)
+    below = below.select("rep", "tree", F.posexplode(F.array(*(f"p{k}" for k in range(1, MAX_DEPTH - 1))))
+                                         .alias("depth", "path"))
+    ends = _sized(below).where((F.col("size") <= NODE_ROWS) | (F.col("depth") == MAX_DEPTH - 3))
+    first = ends.groupBy("rep", "tree").agg(F.min(F.struct("depth", "path", "size")).alias("end"))
+    return small.unionByName(first.select("tree", F.col("end.path").alias("node"), "end.size", "rep"))
 
 
 def _with_homes(signatures: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
