@@ -1,4 +1,4 @@
-"""Derived tables of one data folder, built once per session.
+"""Derived tables of one data folder, built once per session and state of its files.
 
 Jobs downstream of the clean table, the graph or the feature table read them
 from here. Each table is written under the session's checkpoint folder the
@@ -12,6 +12,7 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.operators import behavior, features, graph, quality
 from cardwatch.schemas import LANDING_SCHEMA
@@ -22,9 +23,16 @@ from cardwatch.sources.tables import read_table
 ENRICHMENT_ROUNDS = 12
 
 
+def files_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Number of files under a folder and a checksum of their names, sizes and times; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(each)).first())
+
+
 class Workspace:
     _lock = threading.Lock()
-    _open: dict[tuple[str, str], "Workspace"] = {}
+    _open: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -36,11 +44,14 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
+        """The folder's workspace; a new one once its files have changed."""
         key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        state = files_state(spark, data_dir)
         with cls._lock:
-            ws = cls._open.get(key)
-            if ws is None:
-                ws = cls._open[key] = Workspace(spark, data_dir)
+            known, ws = cls._open.get(key, (None, None))
+            if known != state:
+                ws = Workspace(spark, data_dir)
+                cls._open[key] = state, ws
             return ws
 
     @classmethod
