@@ -16,6 +16,7 @@ from cardwatch.llm import (chat, fingerprints, language_model, links, near_dupli
                            personal_data, piece_encoding, quality_classifier, quality_rules, toxicity)
 from cardwatch.llm.misspellings import EXACT, MISSPELLED, NONE, STEM, compile_terms
 from cardwatch.llm.words import split_words
+from cardwatch.session import materialize
 
 # Null, empty, blank, repeated and odd texts that every operator must take.
 ODD = [None, "", "  \n\t ", "one", "one", "two words", "É x <|end|> </s> \x10b", "a" * 5000]
@@ -159,6 +160,26 @@ def test_language_scores_of_odd_texts(spark):
     assert all(r.score < 0 for r in rows.values()) and rows[3].score > rows[5].score
 
 
+def test_language_scores_do_not_depend_on_file_splits(spark, tmp_path, monkeypatch):
+    path, setting = str(tmp_path / "documents"), "spark.sql.files.maxPartitionBytes"
+    documents(spark, [" ".join(prose(s)) for s in range(60)]).coalesce(1).write.parquet(path)
+
+    def scores():
+        found = language_model.language_scores(spark.read.parquet(path), F.col("doc_id") % 5 > 0).collect()
+        return {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found}
+    expected, before = scores(), spark.conf.get(setting)
+
+    def smaller_splits_afterwards(df, name):
+        written = materialize(df, name)
+        spark.conf.set(setting, "4000")
+        return written
+    monkeypatch.setattr(language_model, "materialize", smaller_splits_afterwards)
+    try:
+        assert scores() == expected
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_quality_rules_measures_and_verdicts(spark):
     junk = " ".join(w + "###" for w in prose(5))
     docs = documents(spark, ODD + [junk] * 3 + ["a b c a b c\nx\nx\n\n\n"] + [" ".join(prose(s)) for s in range(30)])
