@@ -6,13 +6,14 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (chat, fingerprints, language_model, links, near_duplicates, ngram_trie, packing,
+from cardwatch.llm import (chat, fingerprints, gram_lists, language_model, links, near_duplicates, ngram_trie, packing,
                            personal_data, piece_encoding, quality_classifier, quality_rules, toxicity)
 from cardwatch.llm.misspellings import EXACT, MISSPELLED, NONE, STEM, compile_terms
 from cardwatch.llm.words import split_words
@@ -160,6 +161,30 @@ def test_language_scores_of_odd_texts(spark):
     assert all(r.score < 0 for r in rows.values()) and rows[3].score > rows[5].score
 
 
+def test_language_scores_depend_on_the_order_of_words(spark):
+    words = prose(1, 12)
+    texts = [" ".join(words[k:] + words[:k]) for k in range(12)] * 3 + [" ".join(words), " ".join(words[::-1])]
+    docs = documents(spark, texts).repartition(5)
+    *_, same, reverse = language_model.language_scores(docs, F.col("doc_id") < 36).orderBy("doc_id").collect()
+    assert same.base_score == pytest.approx(reverse.base_score) and same.score > reverse.score + 5
+
+
+def test_gram_lists_add_up(spark):
+    rng, total, rows, lists = np.random.default_rng(5), Counter(), [], {}
+    for block in range(6):
+        keys = np.unique(np.append(rng.integers(0, 1 << 48, 50), np.arange(30) << 40)).astype(np.uint64)
+        counts = rng.integers(0, 300, len(keys))
+        lists[block] = keys.tolist()
+        total.update(dict(zip(keys.tolist(), counts.tolist(), strict=True)))
+        rows.append((block, 2, len(keys), gram_lists.pack_grams(keys), gram_lists.pack_counts(counts)))
+    got, sizes = gram_lists.corpus_counts(spark.createDataFrame(rows, gram_lists.LISTS))
+    found = {block: [] for block in lists}
+    for r in got.orderBy("part").collect():
+        found[r.block] += gram_lists.unpack_counts(r.counts, r.n).tolist()
+    assert found == {block: [total[k] for k in keys] for block, keys in lists.items()}
+    assert dict(zip(*map(np.ndarray.tolist, sizes[2]), strict=True)) == Counter(c for c in total.values() if c)
+
+
 def test_language_scores_do_not_depend_on_file_splits(spark, tmp_path, monkeypatch):
     path, setting = str(tmp_path / "documents"), "spark.sql.files.maxPartitionBytes"
     documents(spark, [" ".join(prose(s)) for s in range(60)]).coalesce(1).write.parquet(path)
