@@ -6,10 +6,13 @@ each node a document is sent on by one of its minwise tokens, which the node
 picks, so that documents stay together about as often as their sets overlap.
 A node of few documents is compared exhaustively on minwise signatures; a
 larger one branches again. Likely pairs are confirmed on full shingle sets,
-and a second pass over the same nodes looks only for links between documents
-that are not connected yet, so a group of thousands of near copies costs links
-in proportion to its size and not to its square (after Christiani, Pagh and
-Sivertsen, "Scalable and Robust Set Similarity Join", 2018).
+and a second pass looks only for links between documents that are not
+connected yet, so a group of thousands of near copies costs links in proportion
+to its size and not to its square. Long paths part similar documents too often
+to be relied on, so that pass takes the nodes after two branchings, however
+large they are, and compares the documents outside a node's main component with
+all of its documents (after Christiani, Pagh and Sivertsen, "Scalable and Robust
+Set Similarity Join", 2018).
 """
 
 from __future__ import annotations
@@ -84,10 +87,10 @@ def _sized(level: DataFrame) -> DataFrame:
     return level.join(materialize(sizes, "node-sizes"), "path")
 
 
-def _nodes(signatures: DataFrame, trees: int) -> DataFrame:
-    """Members of every node worth comparing: ``tree, node, size, rep``.
+def _nodes(signatures: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Members of all nodes after two branchings, and of those to compare first: ``tree, node, size, rep``.
 
-    Branching stops where a node has at most ``NODE_ROWS`` documents. Two
+    For the latter, branching stops where a node has at most ``NODE_ROWS`` documents. Two
     branchings part all but groups of similar documents; only documents of the
     nodes that are still large then look at all further levels, and stay in
     the first that is small enough, or in the last.
@@ -95,14 +98,15 @@ def _nodes(signatures: DataFrame, trees: int) -> DataFrame:
     level = signatures.select("rep", "signature", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
     level = _descend(level.withColumn("p0", F.xxhash64("tree")), 2)
     members = _sized(level.select("rep", "tree", F.col("p2").alias("path")))
-    small = members.where(F.col("size") <= NODE_ROWS).select("tree", F.col("path").alias("node"), "size", "rep")
+    early = members.select("tree", F.col("path").alias("node"), "size", "rep")
     below = _descend(members.where(F.col("size") > NODE_ROWS).withColumnRenamed("path", "p0").join(signatures, "rep"),
                      MAX_DEPTH - 2)
     below = below.select("rep", "tree", F.posexplode(F.array(*(f"p{k}" for k in range(1, MAX_DEPTH - 1))))
                                          .alias("depth", "path"))
     ends = _sized(below).where((F.col("size") <= NODE_ROWS) | (F.col("depth") == MAX_DEPTH - 3))
     first = ends.groupBy("rep", "tree").agg(F.min(F.struct("depth", "path", "size")).alias("end"))
-    return small.unionByName(first.select("tree", F.col("end.path").alias("node"), "end.size", "rep"))
+    return early, early.where(F.col("size") <= NODE_ROWS).unionByName(
+        first.select("tree", F.col("end.path").alias("node"), "end.size", "rep"))
 
 
 def _with_homes(signatures: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
@@ -146,13 +150,19 @@ _CELL = ["node", "i", "j"]
 def _cells(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
     """Deal labelled node members to the cells in which they are compared.
 
-    A node above ``NODE_ROWS`` documents (they agree on every token chosen so
-    far) is dealt into blocks, and every two blocks meet in a cell of their
-    own, so no task holds more than two blocks.
+    A node above ``NODE_ROWS`` documents is dealt into blocks, and every two
+    blocks meet in a cell of their own, so no task holds more than two blocks.
+    The ``n_main`` members marked ``main`` share a label, so their blocks meet
+    only those of the others.
     """
-    members = nodes.withColumn("blocks", F.ceil(F.col("size") / NODE_ROWS).cast("int")).withColumn(
-        "block", F.pmod(F.xxhash64("rep", "node"), F.col("blocks")).cast("int"))
-    cells = (members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    main = F.col("main") & (F.col("size") > NODE_ROWS)
+    n_main = F.when(F.col("size") > NODE_ROWS, F.col("n_main")).otherwise(0)
+    members = (nodes.withColumn("others", F.ceil((F.col("size") - n_main) / NODE_ROWS).cast("int"))
+                    .withColumn("mains", F.ceil(n_main / NODE_ROWS).cast("int"))
+                    .withColumn("block", F.when(main, F.col("others") + F.expr("pmod(xxhash64(rep, node), mains)"))
+                                          .otherwise(F.expr("pmod(xxhash64(rep, node), others)")).cast("int"))
+                    .withColumn("meets", F.when(main, F.col("others")).otherwise(F.col("others") + F.col("mains"))))
+    cells = (members.withColumn("other", F.explode(F.expr("sequence(0, meets - 1)")))
                     .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")))
     return cells.join(signatures, "rep").select("tree", *_CELL, "block", "rep", "label", "signature", "homes")
 
@@ -173,12 +183,13 @@ def _first_pairs(nodes: DataFrame, signatures: DataFrame, threshold: float) -> D
                 for k, found, agree in partners(cell):
                     out += [(max(rep[k], rep[x]), min(rep[k], rep[x])) for x in {found[0], found[agree.argmax()]}]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["a", "b"])
-    cells = _cells(nodes.withColumn("label", F.col("rep")), signatures)
+    alone = nodes.withColumns({"label": F.col("rep"), "main": F.lit(False), "n_main": F.lit(0)})
+    cells = _cells(alone, signatures)
     return _by_cell(cells).mapInArrow(pairs, "a long, b long").distinct()
 
 
 def _remaining_links(nodes: DataFrame, signatures: DataFrame, labels: DataFrame, texts: DataFrame, size: int,
-                     percent: int) -> DataFrame:
+                     percent: int, trees: int) -> DataFrame:
     """All confirmed links between different components that meet in a node.
 
     Nodes whose documents are connected already have nothing more to tell. Of
@@ -209,9 +220,13 @@ def _remaining_links(nodes: DataFrame, signatures: DataFrame, labels: DataFrame,
     members = nodes.join(labels.select(F.col("id").alias("rep"), "component_id"), "rep", "left")
     members = materialize(members.withColumn("label", F.coalesce("component_id", "rep")).drop("component_id"),
                           "labelled-nodes")
-    mixed = materialize(members.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                               .where("low < high").select("node"), "mixed-nodes")
-    cells = _cells(members.join(mixed, "node", "left_semi"), signatures)
+    largest = F.max(F.struct(F.col("count").alias("n_main"), F.col("label").alias("main_label")))
+    mixed = materialize(members.groupBy("node", "label").count().groupBy("node")
+                               .agg(F.count(F.lit(1)).alias("labels"), largest.alias("largest"))
+                               .where("labels > 1").select("node", "largest.*"), "mixed-nodes")
+    members = materialize(members.join(mixed, "node").withColumn("main", F.col("label") == F.col("main_label")),
+                          "mixed-members")
+    cells = _cells(members, _with_homes(signatures, members, trees))
     cells = materialize(_by_cell(cells).mapInArrow(involved, cells.schema), "likely-members")
     sets = texts.join(cells.select("rep").distinct(), "rep", "left_semi").mapInArrow(
         _shingle_sets(size), "rep long, shingles binary")
@@ -277,10 +292,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
             .dropDuplicates(["rep"]), "signatures")
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(signatures.select("rep"), "rep", "left_semi")
 
-    nodes = materialize(_nodes(signatures, trees), "nodes")
-    signatures = _with_homes(signatures, nodes, trees)
-    links = _confirmed(_first_pairs(nodes, signatures, percent / 100), texts, shingle_words, percent)
-    links = links.unionByName(_remaining_links(nodes, signatures, components(links), texts, shingle_words, percent))
+    early, nodes = _nodes(signatures, trees)
+    nodes = materialize(nodes, "nodes")
+    pairs = _first_pairs(nodes, _with_homes(signatures, nodes, trees), percent / 100)
+    links = _confirmed(pairs, texts, shingle_words, percent)
+    links = links.unionByName(_remaining_links(early, signatures, components(links), texts, shingle_words, percent,
+                                               trees))
 
     same = known.join(reps, key).select("doc_id", "rep").where("doc_id != rep").distinct()
     if not known.groupBy("doc_id").count().where("count > 1").isEmpty():

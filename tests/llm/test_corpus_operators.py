@@ -77,6 +77,23 @@ def test_near_duplicates_against_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_near_duplicates_in_a_large_group_keep_single_links(spark):
+    # 2,000 near copies, and chains that lead away from them: each text is similar to the one before it only.
+    new, common = itertools.count(), [f"w{k}" for k in range(200)]
+
+    def changed(words, first, n):
+        return [*words[:first], *(f"new{next(new)}" for _ in range(n)), *words[first + n:]]
+    texts = [changed(common, 2 * k % 200, 2) for k in range(2000)]
+    for _ in range(40):
+        text = common
+        for step in range(4):
+            text = changed(text, 15 * step, 15)
+            texts.append(text)
+    docs = documents(spark, map(" ".join, texts))
+    rows = near_duplicates.near_duplicate_classes(docs, shingle_words=1).collect()
+    assert len(rows) == len(texts) and {r.component_id for r in rows} == {0}
+
+
 def test_near_duplicates_keep_rows_without_an_id_and_empty_tables(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
