@@ -108,13 +108,16 @@ class Words:
         return mix(np.add.reduceat(letters, first))
 
 
-def split_words(column: pa.Array, lower: bool = True) -> Words:
-    """Words of every text of a column, with A-Z lower-cased if asked."""
+def split_words(column: pa.Array, lower: bool = True, separators: np.ndarray = _SEPARATOR) -> Words:
+    """Words of every text of a column, with A-Z lower-cased if asked.
+
+    ``separators`` says of each byte whether it ends a word.
+    """
     data, offsets = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~_SEPARATOR[data]
+    inside[:-1] = ~separators[data]
     after = np.zeros(len(data) + 1, bool)
     after[1:] = inside[:-1]
     after[offsets] = False
