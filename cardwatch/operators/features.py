@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import materialize
+
 FEATURE_COLUMNS = ["TransactionID", "card1", "TransactionAmt", "avg_amt", "stddev_amt",
                    "component_size"]
 
@@ -78,6 +80,31 @@ def related_accounts(requests: DataFrame, card_graph: DataFrame) -> DataFrame:
                              .alias("component_size")))
 
 
+def linked_cards(cases: DataFrame, silver: DataFrame, identity: DataFrame) -> DataFrame:
+    """For each case the other cards that share an address or device with its card, and their known fraud.
+
+    ``cases`` has ``TransactionID`` and ``card1``. The search starts from the
+    few values of the cases' own cards. That table is written first, so Spark
+    knows its size: it broadcasts it while it is small, and then no value is
+    shuffled however many cards use it, and splits crowded values otherwise.
+    Cases on the same card are searched once.
+    """
+    addresses = silver.select("card1", F.lit("address").alias("kind"), F.col("addr1").cast("string").alias("value"))
+    devices = (silver.select("TransactionID", "card1").join(identity.select("TransactionID", "device_fp"), "TransactionID")
+                     .select("card1", F.lit("device").alias("kind"), F.col("device_fp").alias("value")))
+    uses = materialize(addresses.unionByName(devices).where(F.col("value").isNotNull() & F.col("card1").isNotNull())
+                                .distinct(), "card_values")
+    own = cases.select("card1").where(F.col("card1").isNotNull()).distinct()
+    asked = materialize(uses.join(own, "card1"), "case_card_values")
+    links = (uses.withColumnRenamed("card1", "linked_card").join(asked, ["kind", "value"])
+                 .where(F.col("linked_card") != F.col("card1")).groupBy("card1", "linked_card")
+                 .agg(F.count_if(F.col("kind") == "address").alias("n_addresses"),
+                      F.count_if(F.col("kind") == "device").alias("n_devices")))
+    fraud = silver.groupBy(F.col("card1").alias("linked_card")).agg(F.count_if(F.col("isFraud") == 1).alias("fraud_txns"))
+    return cases.select("TransactionID", "card1").join(links.join(fraud, "linked_card"), "card1").select(
+        "TransactionID", "card1", "linked_card", "n_addresses", "n_devices", "fraud_txns")
+
+
 def amount_over_average(features: DataFrame, ratio: float = 2.0) -> DataFrame:
     """Rows whose amount exceeds ``ratio`` times the card average (strict)."""
     return features.where(F.col("TransactionAmt") > F.lit(ratio) * F.col("avg_amt"))
@@ -105,6 +132,15 @@ def risk_flags(scored: DataFrame, threshold: float, score: str = "probability")
     return scored.where(F.col(score) > F.lit(threshold))
 
 
+def flagged_transactions(scored: DataFrame, threshold: float) -> DataFrame:
+    """One row per transaction scored above ``threshold``, with the time it was first asked for.
+
+    ``scored`` has ``TransactionID``, ``probability`` and ``requested_at``, one row per request.
+    """
+    return (risk_flags(scored, threshold).groupBy("TransactionID")
+            .agg(F.max("probability").alias("probability"), F.min("requested_at").alias("first_requested_at")))
+
+
 def new_flags(features: DataFrame, investigated: DataFrame, ratio: float = 2.0,
               investigated_key: str = "transaction_id") -> DataFrame:
     """Flagged rows not yet investigated (anti join against the investigated ids)."""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import features as feat
-from cardwatch.operators import metrics
+from cardwatch.operators import investigation, metrics
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import scratch_path
+from cardwatch.sources.snapshots import SnapshotTable
+from cardwatch.sources.tables import write_csv
 
 
 def requested_ids(ws: Workspace) -> DataFrame:
@@ -37,6 +41,48 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(second_path).select(*feat.FEATURE_COLUMNS)
 
 
+def refresh_feature_store(spark: SparkSession, data_dir: str, store: str | None = None,
+                          cutoff: dt.datetime | None = None) -> DataFrame:
+    """Keep the feature table between runs, and report what this run changed.
+
+    ``store`` is the folder that holds the table and its labels; without it a new
+    one is taken. A new store first gets the features of all transactions that
+    landed before ``cutoff`` (14 days before the latest by default), as an
+    earlier run would have left them. Then the features of all transactions are
+    merged into it by TransactionID. Returns the inserted and updated rows.
+    """
+    ws = Workspace.of(spark, data_dir)
+    root = (store or scratch_path(spark, "feature_store")).rstrip("/")
+    table, labels = SnapshotTable(spark, f"{root}/features"), SnapshotTable(spark, f"{root}/labels")
+    runs = [ws]
+    if table.versions() is None:
+        # Epoch seconds pass the driver's time zone by.
+        latest = ws.table("txn_landing").agg(F.unix_micros(F.max("landed_at"))).first()[0]
+        if cutoff is None and latest is not None:
+            cutoff = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest, days=-14)
+        if cutoff is not None:
+            runs.insert(0, ws.as_of(cutoff))
+    for run in runs:
+        changes = table.merge(run.features(), ["TransactionID"])
+        labels.overwrite(run.labels())
+    return changes.select("TransactionID", "change", *feat.FEATURE_COLUMNS[1:])
+
+
+def queue_linked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other cards that share an address or device with the card of each queued transaction."""
+    ws = Workspace.of(spark, data_dir)
+    return feat.linked_cards(feat.review_queue(ws.features()), ws.silver(), ws.table("txn_identity"))
+
+
+def agent_vs_analyst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action of every logged agent run beside the analysts' decision; the agreement per model is exported."""
+    ws = Workspace.of(spark, data_dir)
+    compared = investigation.agent_vs_analyst(ws.table("agent_summaries"),
+                                              feat.decisions_to_labels(ws.table("analyst_decisions")))
+    write_csv(investigation.agreement_by_model(compared), scratch_path(spark, "agent_agreement_by_model"))
+    return compared
+
+
 def lookup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows of the requested ids; unknown ids give nothing."""
     ws = Workspace.of(spark, data_dir)

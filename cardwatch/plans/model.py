@@ -15,6 +15,8 @@ from cardwatch.operators import model as mdl
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import materialize, scratch_path
 
+# Scores above this probability are sent to investigation.
+RISK_THRESHOLD = 0.5
 # Boosting parameters of the production model.
 MODEL_PARAMS = {"trees": 300, "depth": 6, "rate": 0.05, "seed": 42}
 
@@ -38,31 +40,32 @@ class TrainedModel:
         self.model, self.path, self.test_scores, self.report = model, path, test_scores, report
 
 
-def _train(ws: Workspace) -> TrainedModel:
+def _train(ws: Workspace, labels: DataFrame, path: str) -> TrainedModel:
+    """Fit on the training rows under ``labels``, score the test rows, and save the model with its description."""
     spark = ws.spark
-    rows = feat.training_set(ws.labels(), ws.features())
-    split = _split(ws)
-    tagged = rows.join(split.select("TransactionID", "split"), "TransactionID")
+    split = _split(ws).select("TransactionID", "split").join(labels, "TransactionID")
+    tagged = feat.training_set(labels, ws.features()).join(split.select("TransactionID", "split"), "TransactionID")
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
-    weights = mdl.balanced_weights(split)
-    model = mdl.train_model(train, weights, **MODEL_PARAMS)
-    path = scratch_path(spark, "fraud_model")
+    model = mdl.train_model(train, mdl.balanced_weights(split), **MODEL_PARAMS)
     scored = mdl.predict_proba(model, test).select("TransactionID", "isFraud", "probability")
     scored = materialize(scored, "fraud_model_test_scores")
-    score_col = scored.select(F.col("probability").alias("score"), "isFraud")
-    auc = metrics.roc_auc(score_col).first()["auc"]
-    ap = metrics.average_precision(score_col).first()["average_precision"]
-    report = mdl.save_model(model, path, {"params": MODEL_PARAMS, "test_roc_auc": auc,
-                                          "test_average_precision": ap})
+    report = mdl.save_model(model, path, {"params": MODEL_PARAMS, **_quality(scored, "isFraud", "probability")})
     spark.createDataFrame([(json.dumps(report),)], "description string") \
          .write.mode("overwrite").text(os.path.join(path, "description"))
     return TrainedModel(model, path, scored, report)
 
 
+def _quality(scored: DataFrame, label: str, probability: str) -> dict:
+    pairs = scored.select(F.col(probability).alias("score"), F.col(label).alias("isFraud"))
+    return {"test_roc_auc": metrics.roc_auc(pairs).first()["auc"],
+            "test_average_precision": metrics.average_precision(pairs).first()["average_precision"]}
+
+
 def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:
     ws = Workspace.of(spark, data_dir)
-    return ws.remember("fraud_model", lambda: _train(ws))
+    return ws.remember("fraud_model", lambda: _train(
+        ws, ws.labels(), os.path.join(scratch_path(spark, "fraud_model"), "version=1")))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,47 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_model(spark, data_dir).test_scores
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-split probabilities with the fraud rate that each stands for; the mapping is saved with the model."""
+    trained = trained_model(spark, data_dir)
+    mapping = mdl.fit_calibration(trained.test_scores)
+    mapping.write().overwrite().save(os.path.join(trained.path, "calibration"))
+    return mapping.transform(trained.test_scores).select("TransactionID", "isFraud", "probability", "calibrated")
+
+
+def retrain_on_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the analysts' decisions as labels and compare with the current model.
+
+    Both models have the same test rows. The new model is saved as the version
+    after the current one, and the test metrics of both, against the new
+    labels, are written beside them.
+    """
+    ws = Workspace.of(spark, data_dir)
+    current = trained_model(spark, data_dir)
+    decided = feat.decisions_to_labels(ws.table("analyst_decisions")).select("TransactionID", "label")
+    labels = ws.memo("decided_labels", lambda: ws.labels().join(decided, "TransactionID", "left").select(
+        "TransactionID", F.coalesce("label", "isFraud").cast("int").alias("isFraud")))
+    versions = os.path.dirname(current.path)
+    retrained = ws.remember("retrained_model", lambda: _train(ws, labels, os.path.join(versions, "version=2")))
+    compared = materialize(retrained.test_scores.select(
+        "TransactionID", F.col("isFraud").alias("label"), F.col("probability").alias("retrained_probability")).join(
+        current.test_scores.select("TransactionID", F.col("probability").alias("current_probability")), "TransactionID"),
+        "model_comparison")
+    rows = [(version, *_quality(compared, "label", f"{name}_probability").values())
+            for version, name in ((1, "current"), (2, "retrained"))]
+    spark.createDataFrame(rows, "version int, roc_auc double, average_precision double").write.mode("overwrite").parquet(
+        os.path.join(versions, "comparison"))
+    return compared.select("TransactionID", "label", "current_probability", "retrained_probability")
+
+
+def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions scored above ``RISK_THRESHOLD``, in the table that :func:`retrieval.investigate_risk_flags` reads."""
+    ws = Workspace.of(spark, data_dir)
+    return ws.memo("risk_flags", lambda: feat.flagged_transactions(
+        score_requests_by_key(spark, data_dir).join(
+            ws.table("score_requests").select("request_id", "requested_at"), "request_id"), RISK_THRESHOLD))
+
+
 def score_requests_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every logged request by looking its id up in the feature table."""
     ws = Workspace.of(spark, data_dir)

@@ -366,25 +366,6 @@ SELECT f.TransactionID AS transaction_id,
        || ', graph component size ' || CAST(coalesce(g.component_size, 1) AS VARCHAR) AS query_text
 FROM features f LEFT JOIN fixed_card_graph g USING (card1)
 WHERE f.TransactionID IN (SELECT transaction_id FROM eval_cases)""")
-AGENT_EVALUATION_SQL = """
-WITH latest AS (
-  SELECT transaction_id, summary AS agent_summary FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id
-                                 ORDER BY generated_at DESC, run_id DESC) AS rn
-    FROM agent_summaries)
-  WHERE rn = 1)
-SELECT e.transaction_id, e.expected_verdict,
-       CASE WHEN l.agent_summary IS NOT NULL
-            THEN contains(lower(l.agent_summary), lower(e.expected_verdict)) END AS verdict_match,
-       l.agent_summary
-FROM eval_cases e LEFT JOIN latest l USING (transaction_id)"""
-VERDICT_AGREEMENT_SQL = """
-WITH r AS (""" + AGENT_EVALUATION_SQL + """)
-SELECT CAST(sum(CASE WHEN verdict_match THEN 1 ELSE 0 END) AS BIGINT) AS matches,
-       count(*) AS total,
-       CASE WHEN count(*) > 0
-            THEN sum(CASE WHEN verdict_match THEN 1 ELSE 0 END) / count(*) END AS agreement_rate
-FROM r"""
 EXACT_NEAREST_VECTORS_SQL = """
 WITH v AS (
   SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, len(embedding) AS d,
@@ -503,3 +484,34 @@ SELECT TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, addr1, P_
                                ORDER BY "timestamp", partition, "offset") AS rn
   FROM decoded WHERE NOT is_corrupt)
 WHERE rn = 1 AND TransactionAmt > 0 AND card1 IS NOT NULL""")
+HOURLY_BUS_ACTIVITY_SQL = """
+SELECT TransactionDT - (TransactionDT % 3600 + 3600) % 3600 AS hour_start,
+       count(*) AS n_txns, sum(TransactionAmt) AS total_amt
+FROM (""" + BUS_SILVER_SQL + """) WHERE TransactionDT IS NOT NULL GROUP BY ALL"""
+QUEUE_LINKED_CARDS_SQL = _with(_FEATURES + """,
+queue AS (
+  SELECT TransactionID, card1 FROM features WHERE TransactionAmt > 2 * avg_amt
+  ORDER BY TransactionAmt / avg_amt DESC, TransactionID LIMIT 50),
+uses AS (
+  SELECT DISTINCT card1, 'address' AS kind, CAST(addr1 AS VARCHAR) AS value FROM silver WHERE addr1 IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT card1, 'device', device_fp FROM silver JOIN txn_identity USING (TransactionID)
+  WHERE device_fp IS NOT NULL)""", """
+SELECT q.TransactionID, q.card1, other.card1 AS linked_card,
+       count(*) FILTER (kind = 'address') AS n_addresses, count(*) FILTER (kind = 'device') AS n_devices,
+       (SELECT count(*) FROM silver s WHERE s.card1 = other.card1 AND s.isFraud = 1) AS fraud_txns
+FROM queue q JOIN uses own ON own.card1 = q.card1 JOIN uses other USING (kind, value)
+WHERE other.card1 <> q.card1 GROUP BY ALL""")
+AGENT_VS_ANALYST_SQL = """
+WITH labels AS (""" + DECISION_LABELS_SQL + """),
+runs AS (
+  SELECT *, CASE WHEN contains(lower(summary), 'recommended action')
+                 THEN string_split(lower(summary), 'recommended action')[-1] ELSE '' END AS tail
+  FROM agent_summaries),
+actions AS (
+  SELECT *, CASE WHEN contains(tail, 'false positive') THEN 'false positive' WHEN contains(tail, 'escalate') THEN 'escalate'
+                 WHEN contains(tail, 'flag') THEN 'flag' ELSE 'none' END AS agent_action
+  FROM runs)
+SELECT run_id, transaction_id, model, agent_action, label,
+       CASE WHEN agent_action <> 'none' THEN (agent_action <> 'false positive') = (label = 1) END AS agrees
+FROM actions JOIN labels ON labels.TransactionID = transaction_id"""

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import graph, investigation, retrieval
-from cardwatch.operators.features import lookup_rows, risk_flags
+from cardwatch.operators.features import lookup_rows
 from cardwatch.operators.metrics import median_floor
 from cardwatch.plans.features import requested_ids
+from cardwatch.plans.model import RISK_THRESHOLD, risk_flags, trained_model
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import materialize, scratch_path
 from cardwatch.sources import corpus as corp
 from cardwatch.sources.tables import write_csv
 
-# Scores above this probability are sent to investigation.
-RISK_THRESHOLD = 0.5
-
 
 def _corpus(ws: Workspace) -> DataFrame:
     return ws.memo("corpus", lambda: corp.load_corpus(ws.table("case_docs")))
@@ -168,13 +166,27 @@ def investigate_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.join(out, "transaction_id").select("rank", *out.columns)
 
 
+def investigate_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investigate every flagged transaction that has no logged run yet."""
+    ws = Workspace.of(spark, data_dir)
+    flagged = risk_flags(spark, data_dir).select(F.col("TransactionID").alias("transaction_id"))
+    new = flagged.join(ws.table("agent_summaries").select("transaction_id"), "transaction_id", "left_anti")
+    return investigation.investigate(new, ws.features(), ws.enrichment_card_graph(), _index(ws), _cutoff(ws))
+
+
+def _evaluation(ws: Workspace) -> DataFrame:
+    def run_cases(ids: DataFrame) -> DataFrame:
+        return investigation.investigate(ids, ws.features(), ws.enrichment_card_graph(), _index(ws), _cutoff(ws))
+    return ws.memo("agent_evaluation", lambda: investigation.evaluate_agent(
+        ws.table("eval_cases"), ws.table("agent_summaries"), run_cases))
+
+
 def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Does each case's latest logged summary mention the expected verdict.
+    """Does each case's summary mention the expected verdict; cases without a logged run are investigated.
 
     The results and their agreement are also exported as CSV with a header.
     """
-    ws = Workspace.of(spark, data_dir)
-    results = investigation.evaluate_agent(ws.table("eval_cases"), ws.table("agent_summaries"))
+    results = _evaluation(Workspace.of(spark, data_dir))
     target = scratch_path(spark, "agent_eval_results")
     write_csv(results, target)
     write_csv(investigation.verdict_agreement(results), target + "_agreement")
@@ -183,9 +195,7 @@ def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdict_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, total and agreement rate of the evaluation."""
-    ws = Workspace.of(spark, data_dir)
-    return investigation.verdict_agreement(
-        investigation.evaluate_agent(ws.table("eval_cases"), ws.table("agent_summaries")))
+    return investigation.verdict_agreement(_evaluation(Workspace.of(spark, data_dir)))
 
 
 def agent_trigger_new_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +204,6 @@ def agent_trigger_new_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     The request log is read as a stream, so a later run only picks up
     requests that arrived since; ids with a logged summary are skipped.
     """
-    from cardwatch.plans.model import trained_model
     from cardwatch.plans.streams import REQUESTS_GLOB
     from cardwatch.schemas import SCORE_REQUEST_SCHEMA
     from cardwatch.streaming.jobs import investigate_new_flags

@@ -8,6 +8,7 @@ other, so a lost executor never forces a long recomputation.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import threading
 
@@ -34,9 +35,10 @@ class Workspace:
     _lock = threading.Lock()
     _open: dict[tuple[str, str], tuple[tuple, "Workspace"]] = {}
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, landed_before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.landed_before = landed_before
         self._tables: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
         apply_job_conf(spark)
@@ -62,9 +64,15 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         if name == "txn_landing":
-            return read_table(self.spark, self.data_dir, name, schema=LANDING_SCHEMA)
+            landing = read_table(self.spark, self.data_dir, name, schema=LANDING_SCHEMA)
+            return landing if self.landed_before is None else landing.where(
+                F.col("landed_at") < F.lit(self.landed_before.astimezone(dt.timezone.utc)))
         return read_table(self.spark, self.data_dir, name)
 
+    def as_of(self, cutoff: dt.datetime) -> "Workspace":
+        """The derived tables as they were when only transactions landed before ``cutoff`` were there."""
+        return self.remember(f"as of {cutoff.isoformat()}", lambda: Workspace(self.spark, self.data_dir, cutoff))
+
     def memo(self, name: str, build) -> DataFrame:
         """The table ``build()`` returns, written once and read back on later calls."""
         if name not in self._tables:
