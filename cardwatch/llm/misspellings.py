@@ -14,14 +14,15 @@ import numpy as np
 
 DEAD, START = 0, 1
 # What a state says about the word read so far.
-NONE, EXACT, MISSPELLED, STEM = 0, 1, 2, 3
+NONE, EXACT, MISSPELLED, STEM, MISSPELLED_STEM = 0, 1, 2, 3, 4
 
 
 @dataclass
 class TermAutomaton:
     """``letters`` gives a byte's column, ``steps`` the next state, ``says`` the match if a word ends there.
 
-    States that say STEM accept whatever follows.
+    States that say STEM accept whatever follows. Those that say MISSPELLED_STEM
+    do so too, but the word may still turn out to hold a term without an edit.
     """
 
     letters: np.ndarray
@@ -34,34 +35,38 @@ class TermAutomaton:
         alive, state, at = np.arange(len(starts)), np.full(len(starts), START), starts.copy()
         while len(alive):
             ended = at >= ends[alive]
-            found[alive[ended]] = self.says[state[ended]]
+            told = self.says[state[ended]]
+            found[alive[ended][told != NONE]] = told[told != NONE]
             alive, state, at = alive[~ended], state[~ended], at[~ended]
             state = self.steps[state, self.letters[data[at]]]
             stem = self.says[state] == STEM
             found[alive[stem]] = STEM
+            found[alive[self.says[state] == MISSPELLED_STEM]] = MISSPELLED_STEM
             going = (state != DEAD) & ~stem
             alive, state, at = alive[going], state[going], at[going] + 1
-        return found
+        return np.where(found == MISSPELLED_STEM, MISSPELLED, found)
 
 
-def compile_terms(words: list[str], stems: list[str], edit_from: int = 5) -> TermAutomaton:
+def compile_terms(words: list[str], stems: list[str], edit_from: int = 5, edit_stems_from: int = 6) -> TermAutomaton:
     """An automaton for whole ``words`` and for ``stems`` that begin a word.
 
     Words of at least ``edit_from`` bytes also match with one byte inserted,
-    left out or changed after the first; stems match exactly.
+    left out or changed after the first. So do stems of at least
+    ``edit_stems_from`` bytes, if their last byte follows as it should.
     """
     children: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
     may_edit: set[int] = set()
+    may_end: set[int] = set()
     for term, kind in [(w, EXACT) for w in words] + [(s, STEM) for s in stems]:
-        node, long = 0, kind == EXACT and len(term.encode()) >= edit_from
-        for byte in term.encode():
+        node, long = 0, len(term.encode()) >= (edit_from if kind == EXACT else edit_stems_from)
+        for k, byte in enumerate(term.encode(), 1):
             if byte not in children[node]:
                 children.append({})
                 children[node][byte] = len(children) - 1
             node = children[node][byte]
             if long:
-                may_edit.add(node)
+                (may_end if kind == STEM and k == len(term.encode()) else may_edit).add(node)
         ends[node] = max(kind, ends.get(node, NONE))
 
     used = sorted({b for c in children for b in c})
@@ -79,7 +84,7 @@ def compile_terms(words: list[str], stems: list[str], edit_from: int = 5) -> Ter
         for node, edits in places:
             if byte in children[node]:
                 child = children[node][byte]
-                if not edits or child in may_edit:
+                if not edits or child in may_edit or child in may_end:
                     out.add((child, edits))
             if not edits and node in may_edit:
                 out.add((node, 1))
@@ -90,7 +95,9 @@ def compile_terms(words: list[str], stems: list[str], edit_from: int = 5) -> Ter
         kinds = [(ends.get(node, NONE), edits) for node, edits in places]
         if (STEM, 0) in kinds:
             return STEM
-        return EXACT if (EXACT, 0) in kinds else MISSPELLED if (EXACT, 1) in kinds else NONE
+        if (EXACT, 0) in kinds:
+            return EXACT
+        return MISSPELLED_STEM if (STEM, 1) in kinds else MISSPELLED if (EXACT, 1) in kinds else NONE
 
     numbers = {frozenset(): DEAD, frozenset({(0, 0)}): START}
     steps, says, todo = [[DEAD] * (len(used) + 1)], [NONE], [frozenset({(0, 0)})]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.text_statistics import text_statistics
+from cardwatch.llm.text_statistics import NAMES, text_statistics
 from cardwatch.llm.words import text_blocks
 from cardwatch.session import data_path
 
@@ -104,7 +104,7 @@ def learn_quality(docs: DataFrame, trusted: Column, sample_rows: int = SAMPLE_RO
     """Fit the classifier on at most ``sample_rows`` texts where ``trusted`` holds and as many of all others.
 
     The rows are those with the least hash of ``doc_id``, so every run takes
-    the same. Raises ``ValueError`` if either kind is missing.
+    the same. If either kind is missing, there is nothing to learn and every text scores 0.5.
     """
     order = F.xxhash64(F.lit("quality"), "doc_id")
     good = F.coalesce(trusted, F.lit(False))
@@ -112,7 +112,7 @@ def learn_quality(docs: DataFrame, trusted: Column, sample_rows: int = SAMPLE_RO
               for c in (good, ~good)]
     samples = [_statistics_rows(docs.join(F.broadcast(c.select("doc_id")), "doc_id", "left_semi")) for c in chosen]
     if not all(len(s) for s in samples):
-        raise ValueError("the classifier needs trusted good texts and unlabelled ones")
+        return QualityModel(np.zeros(len(NAMES)), np.zeros(len(NAMES)), np.zeros(2 * len(NAMES)), 0.0)
     return fit(*samples)
 
 

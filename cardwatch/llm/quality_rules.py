@@ -126,7 +126,9 @@ def quality_posterior(docs: DataFrame, text: str = "text", good_share: float = 0
     scored = materialize(measured(docs, text).drop(text), "text-measures")
     patterns = materialize(scored.select(*(v.alias(k) for k, v in votes.items())).groupBy(*votes).count(),
                            "vote-patterns")
-    accuracy = estimate_accuracies([(tuple(r[:-1]), r[-1]) for r in sorted(patterns.collect())], good_share)
+    # Without any rows there are no patterns, and nothing to weigh.
+    accuracy = (estimate_accuracies([(tuple(r[:-1]), r[-1]) for r in sorted(patterns.collect())], good_share)
+                or [0.5] * len(votes))
     odds = F.lit(math.log(good_share / (1 - good_share)))
     for vote, a in zip(votes.values(), accuracy, strict=True):
         odds = odds + vote * math.log(a / (1 - a))

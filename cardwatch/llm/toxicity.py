@@ -16,17 +16,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.misspellings import EXACT, MISSPELLED, STEM, TermAutomaton, compile_terms
+from cardwatch.llm.misspellings import MISSPELLED, STEM, TermAutomaton, compile_terms
 from cardwatch.llm.words import Words, shingle_hashes, split_words, text_blocks
 from cardwatch.session import data_path, materialize
 
 # Labelled texts that lexicon and weights are learned from, at most.
 SAMPLE_ROWS = 20_000
-# Terms of a lexicon, the strongest first.
-MAX_TERMS = 300
+# What a misspelled term counts, next to a well-spelled one.
+MISSPELLED_SHARE = 0.8
 STEM_BYTES = range(4, 9)
 # Words on either side of a hit that its context score looks at.
 WINDOW = 6
@@ -68,13 +68,18 @@ _QUOTES = [tuple(mark.encode() for mark in pair) for pair in ("“”", "«»",
 
 
 def hit_counts(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
-    """Per text the logarithms of one plus its hits: words, misspellings, stems, and quoted hits of any kind."""
+    """Per text the logarithms of one plus its hits: words, stems, and quoted hits of any kind.
+
+    A misspelled term counts as ``MISSPELLED_SHARE`` of a word. Labelled texts
+    hold too few of them to learn a weight of their own.
+    """
     words = split_words(texts)
     kinds = automaton.match(words.data, *_bare(words))
     hits = np.flatnonzero(kinds)
-    kind = np.where(_quoted(words, hits), 3, np.array([0, 0, 1, 2])[kinds[hits]])
-    counts = np.zeros((len(words.rows) - 1, 4))
-    np.add.at(counts, (np.searchsorted(words.rows, hits, side="right") - 1, kind), 1)
+    kind = np.where(_quoted(words, hits), 2, np.where(kinds[hits] == STEM, 1, 0))
+    counts = np.zeros((len(words.rows) - 1, 3))
+    np.add.at(counts, (np.searchsorted(words.rows, hits, side="right") - 1, kind),
+              np.where(kinds[hits] == MISSPELLED, MISSPELLED_SHARE, 1.0))
     return np.log1p(counts)
 
 
@@ -105,6 +110,8 @@ def choose_terms(counts: list[tuple[bytes, bool, int, int]], n_toxic: int, n_oth
     is taken only if it covers clearly more than any single word or longer stem
     with the same beginning.
     """
+    if not n_toxic:
+        return [], []
     share = n_toxic / (n_toxic + n_other)
 
     def surprise(toxic: int, other: int) -> float:
@@ -125,8 +132,6 @@ def choose_terms(counts: list[tuple[bytes, bool, int, int]], n_toxic: int, n_oth
         except UnicodeDecodeError:
             continue
         (stems if stem else words).append(term)
-        if len(words) + len(stems) == MAX_TERMS:
-            break
     return [w.decode() for w in words], [s.decode() for s in stems]
 
 
@@ -145,7 +150,7 @@ class ToxicityModel:
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps, drawn towards abuse counting and quotation not."""
-    belief = np.array([5.0, 2.0, 5.0, 0.0, -3.0])
+    belief = np.array([5.0, 5.0, 0.0, -3.0])
     x, w = np.column_stack([x, np.ones(len(x))]), belief.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -162,35 +167,38 @@ def _first_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          [*batch.schema.names, "shingle"])
 
 
-def learn_toxicity(docs: DataFrame, toxic: Column, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn lexicon and weights from at most ``sample_rows`` labelled texts.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn lexicon and weights from the texts of at most ``sample_rows`` labelled ids.
 
-    ``toxic`` is true or false for labelled rows; nulls are left out. The rows
-    are those with the least hash of ``doc_id``. Texts that share their least
-    shingle count once, so copies of one text cannot make its words terms.
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null is no label). The ids are
+    those with the least hash, chosen before any text is read. Texts that
+    share their least shingle count once, so copies of one text cannot make its
+    words terms. Without toxic texts every score is low.
     """
-    labelled = docs.withColumn("toxic", toxic.cast("int")).where("toxic is not null")
-    chosen = (labelled.select("doc_id", F.xxhash64(F.lit("toxicity"), "doc_id").alias("h"))
-                      .orderBy("h", "doc_id").limit(sample_rows).select("doc_id"))
-    sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select(
-        "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "toxic")
+    chosen = (labels.where("toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+                    .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+                    .orderBy(F.xxhash64(F.lit("toxicity"), "doc_id"), "doc_id").limit(sample_rows))
+    sample = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(
+        F.broadcast(materialize(chosen, "chosen-labels")), "doc_id")
     sample = materialize(sample.mapInArrow(_first_shingle, "doc_id long, text string, toxic int, shingle long")
                                .dropDuplicates(["shingle", "toxic"]), "labelled-sample")
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     terms = (sample.mapInArrow(_term_counts, "term binary, stem boolean, toxic long, other long")
                    .groupBy("term", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
     terms = materialize(terms, "term-counts")
-    strong = terms.where("toxic > 9 * other and toxic > 2").orderBy(F.desc("toxic"), "term", "stem").limit(20_000)
-    words, stems = choose_terms([(bytes(r[0]), *r[1:]) for r in strong.collect()] if n.get(1) else [],
-                                n.get(1, 0), n.get(0, 0), terms.count())
+    n_terms = terms.count()
+    # A term's surprise is at most toxic * ln(all texts / toxic texts), so rarer ones need not be looked at.
+    least = (math.log(n_terms) + 2) / max(math.log(sum(n.values()) / n[1]), 1e-9) if n.get(1) else math.inf
+    strong = terms.where((F.col("toxic") > 9 * F.col("other")) & (F.col("toxic") >= F.lit(least)))
+    words, stems = choose_terms([(bytes(r[0]), *r[1:]) for r in strong.collect()], n.get(1, 0), n.get(0, 0), n_terms)
     automaton = compile_terms(words, stems)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             x = hit_counts(batch.column("text"), automaton)
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(c) for c in x.T)], list("yabcd"))
-    rows = sample.mapInArrow(counted, "y int, a double, b double, c double, d double").toArrow()
-    data = np.column_stack([rows[c].to_numpy() for c in "yabcd"]).astype(float)
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(c) for c in x.T)], list("yabc"))
+    rows = sample.mapInArrow(counted, "y int, a double, b double, c double").toArrow()
+    data = np.column_stack([rows[c].to_numpy() for c in "yabc"]).astype(float)
     return ToxicityModel(words, stems, automaton, _fit(data[:, 1:], data[:, 0]))
 
 
@@ -208,9 +216,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a fifth of the labels is held out, by a checksum of the id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = spark.read.parquet(data_path(data_dir, "documents")).select("doc_id", "text")
-    labels = (spark.read.parquet(data_path(data_dir, "labels")).where(~held_out).groupBy("doc_id")
-                   .agg(F.max("toxic").alias("label")))
-    model = learn_toxicity(docs.where(~held_out).join(labels, "doc_id"), F.col("label") == 1)
+    model = learn_toxicity(docs, spark.read.parquet(data_path(data_dir, "labels")).where(~held_out))
     return toxicity_scores(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
