@@ -31,6 +31,8 @@ GROUPS = 64
 REMEMBERED = 600_000
 
 
+# Strings that the tokenizer has a single id for, beside its merges.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # How this byte-level vocabulary splits text before merging.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -66,8 +68,12 @@ def _token_bytes(ranks: bytes):
     """
     known = _WordIds(ranks)
     before_word = re.compile(" (?=[^ ])")
+    added = re.compile("(" + "|".join(map(re.escape, ADDED_TOKENS)) + ")")
 
     def encode(text: str) -> bytes:
+        if any(token in text for token in ADDED_TOKENS):
+            return b"".join(struct.pack("<I", ADDED_TOKENS[part]) if part in ADDED_TOKENS else encode(part)
+                            for part in added.split(text) if part)
         first, *rest = before_word.split(text) if "  " in text or text.endswith(" ") else text.split(" ")
         return b"".join(map(known.__getitem__, [first, *[" " + word for word in rest]]))
     return encode

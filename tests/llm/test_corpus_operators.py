@@ -116,23 +116,35 @@ def test_classifiers_take_odd_texts(spark):
     assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
 
 
+@pytest.mark.parametrize("report", [
+    quality_classifier.quality_report, toxicity.toxicity_report, quality_rules.quality_rule_report,
+    personal_data.personal_data_report, packing.packing_report, piece_encoding.encoding_report])
+def test_reports_on_empty_tables(spark, tmp_path, report):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert report(spark, str(tmp_path)).collect() == []
+
+
 def test_misspelled_terms():
-    automaton = compile_terms(["grumble", "fie"], ["snarl"])
-    words = ["grumble", "grumbel", "gruble", "grummble", "grumblx", "xrumble", "fie", "fix", "snarling", "snar"]
+    automaton = compile_terms(["grumble", "fie"], ["snarl", "scoundre"])
+    words = ["grumble", "grumbel", "gruble", "grummble", "grumblx", "xrumble", "fie", "fix", "snarling", "snar",
+             "snrling", "scoundrel", "scundrelly", "scoundry", "scoundzre"]
     got = split_words(pa.array([" ".join(words)]))
     assert automaton.match(got.data, got.starts, got.ends).tolist() == [
-        EXACT, NONE, MISSPELLED, MISSPELLED, MISSPELLED, NONE, EXACT, NONE, STEM, NONE]
+        EXACT, NONE, MISSPELLED, MISSPELLED, MISSPELLED, NONE, EXACT, NONE, STEM, NONE,
+        NONE, STEM, MISSPELLED, NONE, MISSPELLED]
 
 
 def test_toxicity_learns_terms_and_spares_quotation(spark):
     # "grumbleface" stands for an insult; it is made up for this test.
     texts = [" ".join(prose(s) + ["grumbleface"] * (s % 4 == 0) + prose(s + 999, 9)) for s in range(160)]
-    docs = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id long, text string, bad boolean")
-    model = toxicity.learn_toxicity(docs, F.col("bad"))
+    docs = spark.createDataFrame([(i, t, int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs.drop("text"))
     assert model.words + model.stems
-    score = model.score(pa.array(["you grumbleface", "you grumblface", 'they wrote "you grumbleface" to us', "you", None]))
+    score = model.score(pa.array(["you grumbleface", "you grumblface", 'they wrote "you grumbleface" to us', "you", None,
+                                  "you grumblface grumbleffce"]))
     assert score[0] > 0.5 > score[2] and score[3] < 0.5 and score[4] < 0.5
-    assert score[1] > score[3]
+    assert score[1] > score[3] and score[5] > 0.5
 
 
 def test_fingerprints_follow_shared_text():
@@ -260,8 +272,7 @@ def test_packed_sequences_hold_the_tokens(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD, "a  b\n c ", "it's, fine.\nYes", *(" ".join(prose(s)) for s in range(9))]
+    texts = [*ODD, "a  b\n c ", "it's, fine.\nYes", "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "a\n \nb \n\n \tc\n", *(" ".join(prose(s)) for s in range(9))]
     docs = documents(spark, texts)
     places = packing.pack_documents(docs, length=128)
     packed = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in
