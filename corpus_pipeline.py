@@ -34,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the toxicity model scores 0.5 or more."""
-    model = toxicity.learn_toxicity(_with_label(spark, docs, data_dir, "toxic"), F.col("_label") == 1)
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(data_path(data_dir, "labels")))
     return _without(docs, toxicity.toxicity_scores(docs, model).where("score >= 0.5"))
 
 
