@@ -168,6 +168,15 @@ DECISION_LABELS = {
 }
 
 
+def recognised_decisions(decisions: DataFrame) -> DataFrame:
+    """Audit log entries with a recognised decision, once each, as ``_label``: 1, 0, or -1 for pending."""
+    text = F.lower(F.regexp_replace("decision", r"^\s+|\s+$", ""))
+    label = F.lit(None).cast("int")
+    for phrase, value in DECISION_LABELS.items():
+        label = F.when(text == phrase, F.lit(value if value is not None else -1)).otherwise(label)
+    return decisions.withColumn("_label", label).where(F.col("_label").isNotNull()).dropDuplicates(["decision_id"])
+
+
 def decisions_to_labels(decisions: DataFrame) -> DataFrame:
     """The latest recognised decision per transaction, as a retraining label.
 
@@ -175,17 +184,37 @@ def decisions_to_labels(decisions: DataFrame) -> DataFrame:
     label. ``max_by`` runs as a partial aggregate, so a transaction with a
     long audit trail is reduced map-side.
     """
-    text = F.lower(F.regexp_replace("decision", r"^\s+|\s+$", ""))
-    label = F.lit(None).cast("int")
-    for phrase, value in DECISION_LABELS.items():
-        label = F.when(text == phrase, F.lit(value if value is not None else -1)).otherwise(label)
-    recognised = (decisions.withColumn("_label", label)
-                           .where(F.col("_label").isNotNull())
-                           .dropDuplicates(["decision_id"]))
-    latest = recognised.groupBy("TransactionID").agg(
+    latest = recognised_decisions(decisions).groupBy("TransactionID").agg(
         F.max_by(F.struct("_label", "decided_at", "decision_id"),
                  F.struct("decided_at", "decision_id")).alias("d"))
     return (latest.where(F.col("d._label") >= 0)
                   .select("TransactionID", F.col("d._label").cast("int").alias("label"),
                           F.col("d.decided_at").alias("decided_at"),
                           F.col("d.decision_id").alias("decision_id")))
+
+
+def review_backlog(decisions: DataFrame) -> DataFrame:
+    """Per UTC day the cases opened, decided and still waiting, and since when the oldest one waits.
+
+    A case's entries are first reduced to its last one of each day. That entry
+    holds until the next day with one, so it waits on all days between if it is
+    pending. Waiting times are grouped by their first and last day before they
+    are spread over the days, so the work there depends on the calendar only.
+    """
+    daily = recognised_decisions(decisions).groupBy("TransactionID", F.to_date("decided_at").alias("day")).agg(
+        F.max_by(F.struct("_label", "decided_at"), F.struct("decided_at", "decision_id")).alias("last"),
+        F.max((F.col("_label") >= 0).cast("int")).alias("decided"))
+    case = Window.partitionBy("TransactionID").orderBy("day")
+    daily = materialize(daily.select("day", "decided", "last", F.lead("day").over(case).alias("next"),
+                                     (F.row_number().over(case) == 1).cast("int").alias("opened")), "case_days")
+    days = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    counts = daily.groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("decided").alias("decided"))
+    end = daily.agg(F.max("day").alias("end"))
+    spans = (daily.where("last._label = -1").crossJoin(F.broadcast(end))
+                  .select("day", F.coalesce(F.date_sub("next", 1), "end").alias("upto"), "last.decided_at")
+                  .groupBy("day", "upto").agg(F.count(F.lit(1)).alias("n"), F.min("decided_at").alias("since")))
+    waiting = spans.select(F.explode(F.sequence("day", "upto")).alias("day"), "n", "since").groupBy("day").agg(
+        F.sum("n").alias("waiting"), F.min("since").alias("waiting_since"))
+    return days.join(counts, "day", "left").join(waiting, "day", "left").select(
+        "day", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("opened", "decided", "waiting")), "waiting_since")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.text import prefixed_id
+from cardwatch.session import materialize
 
 
 def card_entity_edges(silver: DataFrame, card: str = "card1",
@@ -254,3 +255,28 @@ def large_components(card_graph: DataFrame, q: float = 0.95) -> DataFrame:
     return (comps.crossJoin(F.broadcast(size_cutoff(card_graph, q)))
                  .where(F.col("component_size") > F.col("cutoff"))
                  .select("component_id", "component_size", "cutoff"))
+
+
+def linked_card_risk(edges: DataFrame, confirmed: DataFrame, rounds: int = 12) -> DataFrame:
+    """How close each card is to confirmed fraud: ``card1, confirmed, risk``.
+
+    ``edges`` are those of :func:`card_entity_edges` and ``confirmed`` lists cards as
+    ``card1``. A card's own risk is 1 if it is confirmed, else 0. In each round every
+    address and domain takes the mean risk of its cards, and then every card
+    half its own risk and half the mean of its addresses and domains. Means are
+    combined before the shuffle, and each round is written, so that Spark can
+    split the cards of a crowded domain.
+    """
+    links = materialize(edges.where(F.col("src").startswith("card_")).select(
+        F.substring("src", 6, 20).cast("bigint").alias("card1"), F.col("dst").alias("entity")), "card_links")
+    known = confirmed.select("card1").distinct().withColumn("confirmed", F.lit(True))
+    own = materialize(links.select("card1").distinct().join(known, "card1", "left").select(
+        "card1", F.coalesce("confirmed", F.lit(False)).alias("confirmed")), "card_own_risk")
+    own_risk = F.col("confirmed").cast("double")
+    risk = own.select("card1", "confirmed", own_risk.alias("risk"))
+    for _ in range(rounds):
+        around = materialize(links.join(risk, "card1").groupBy("entity").agg(F.avg("risk").alias("risk")), "entity_risk")
+        near = links.join(around, "entity").groupBy("card1").agg(F.avg("risk").alias("near"))
+        risk = materialize(own.join(near, "card1").select(
+            "card1", "confirmed", (own_risk / 2 + F.col("near") / 2).alias("risk")), "card_risk")
+    return risk

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import materialize
+
 
 def running_totals(df: DataFrame, order_col: str, cols: list[str],
                    descending: bool = False, partitions: int | None = None,
@@ -152,3 +154,36 @@ def median_floor(df: DataFrame, value: str) -> DataFrame:
     return placed.agg(F.max(F.when(holds(low), F.col("_v"))).alias("_a"),
                       F.max(F.when(holds(high), F.col("_v"))).alias("_b")).select(
         (F.col("_a") + F.floor((F.col("_b") - F.col("_a")) / 2)).cast("bigint").alias("median"))
+
+
+def input_drift(requests: DataFrame, baseline: DataFrame, features: list[str], by: str = "month") -> DataFrame:
+    """How far the values of each group of requests have moved from the baseline, per feature.
+
+    ``requests`` has a column ``by`` and the features, whose values all occur in
+    ``baseline`` as well. ``drift`` is the largest difference between the two
+    cumulative distributions of the values, rounded to 6 decimals; null without
+    values on either side. A group's distribution only steps at its own values,
+    so the difference is largest at one of them or just before it.
+    """
+    def values(rows: DataFrame, *keep: str) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(f).alias("feature"), F.round(F.col(f).cast("double"), 6).alias("value"))
+                          for f in features))
+        return rows.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.*")
+
+    def shares(counts: DataFrame, group: list[str], name: str) -> DataFrame:
+        total = counts.groupBy(*group).agg(F.sum("n").alias("_all"))
+        return running_totals(counts, "value", ["n"], by=group).join(total, group).select(
+            *group, "value", (F.col("n_upto") / F.col("_all")).alias(f"{name}_upto"),
+            (F.col("n_before") / F.col("_all")).alias(f"{name}_before"))
+
+    count = F.count(F.lit(1)).alias("n")
+    asked = materialize(values(requests, by).groupBy(by, "feature", "value").agg(count), "requested_values")
+    known = values(baseline).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(count)
+    own = shares(asked.where(F.col("value").isNotNull()), [by, "feature"], "own")
+    apart = own.join(shares(known, ["feature"], "base"), ["feature", "value"]).groupBy(by, "feature").agg(
+        F.max(F.greatest(F.abs(F.col("own_upto") - F.col("base_upto")),
+                         F.abs(F.col("own_before") - F.col("base_before")))).alias("drift"))
+    sizes = asked.groupBy(by, "feature").agg(F.sum("n").alias("n_requests"),
+                                             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("_nulls"))
+    return sizes.join(apart, [by, "feature"], "left").select(
+        by, "feature", "n_requests", (F.col("_nulls") / F.col("n_requests")).alias("null_share"), "drift")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import features as feat
 from cardwatch.operators import investigation, metrics
 from cardwatch.plans.workspace import Workspace
+from cardwatch.schemas import MODEL_INPUTS
 from cardwatch.session import scratch_path
 from cardwatch.sources.snapshots import SnapshotTable
 from cardwatch.sources.tables import write_csv
@@ -141,3 +142,15 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and p99 latency per endpoint version from quantile sketches."""
     return metrics.approx_latency_percentiles(
         Workspace.of(spark, data_dir).table("score_requests"))
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily state of the analysts' review work."""
+    return feat.review_backlog(Workspace.of(spark, data_dir).table("analyst_decisions"))
+
+
+def serving_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and model input: how far scored transactions have moved from the training data."""
+    ws = Workspace.of(spark, data_dir)
+    requests = ws.table("score_requests").select("TransactionID", F.date_format("requested_at", "yyyy-MM").alias("month"))
+    return metrics.input_drift(requests.join(ws.features(), "TransactionID"), ws.features(), MODEL_INPUTS)

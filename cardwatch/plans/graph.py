@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import graph
+from cardwatch.operators.features import decisions_to_labels
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import scratch_path
 
@@ -65,3 +66,10 @@ def top_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged components above the 95th percentile of component sizes."""
     return Workspace.of(spark, data_dir).large_components()
+
+
+def linked_card_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closeness of every linked card to the cards of transactions that analysts confirmed as fraud."""
+    ws = Workspace.of(spark, data_dir)
+    fraud = decisions_to_labels(ws.table("analyst_decisions")).where("label = 1").select("TransactionID")
+    return graph.linked_card_risk(ws.edges(), ws.silver().join(fraud, "TransactionID", "left_semi"))

@@ -9,10 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators import behavior, graph, metrics
 from cardwatch.operators import features as feat
-from cardwatch.operators import metrics
 from cardwatch.operators import model as mdl
-from cardwatch.plans.workspace import Workspace
+from cardwatch.plans.workspace import ENRICHMENT_ROUNDS, Workspace
 from cardwatch.session import materialize, scratch_path
 
 # Scores above this probability are sent to investigation.
@@ -133,3 +133,32 @@ def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc.crossJoin(ap).select(
         F.col("auc").alias("roc_auc"), "average_precision",
         (F.col("n_pos") + F.col("n_neg")).alias("n_test"), "n_pos")
+
+
+def backtest_fraud_model(spark: SparkSession, data_dir: str, test_seconds: int = 30 * 86_400) -> DataFrame:
+    """The model as it would have run live: statistics, graph and model from the past, scores for the last 30 days.
+
+    The metrics on the test rows are written beside the saved model.
+    """
+    ws = Workspace.of(spark, data_dir)
+
+    def build() -> DataFrame:
+        silver = ws.silver()
+        last = silver.agg(F.max("TransactionDT")).first()[0] or 0
+        past = silver.where(F.col("TransactionDT") < last - test_seconds)
+        card_graph = graph.card_graph_features(materialize(graph.propagate_rounds(
+            graph.card_entity_edges(past), ENRICHMENT_ROUNDS), "past_labels"), label="label")
+        rows = materialize(feat.assemble_features(behavior.enrich_transactions(
+            silver, behavior.card_behavior(past)), card_graph).join(
+            silver.select("TransactionID", "isFraud", (F.col("TransactionDT") < last - test_seconds).alias("past")),
+            "TransactionID"), "backtest_rows")
+        train = rows.where("past").drop("past")
+        weights = mdl.balanced_weights(train.withColumn("split", F.lit("train")))
+        model = mdl.train_model(train, weights, **MODEL_PARAMS)
+        scored = materialize(mdl.predict_proba(model, rows.where("not past")), "backtest_scores")
+        path = scratch_path(spark, "backtest_model")
+        report = mdl.save_model(model, path, {"params": MODEL_PARAMS, **_quality(scored, "isFraud", "probability")})
+        spark.createDataFrame([(json.dumps(report),)], "description string").write.text(os.path.join(path, "description"))
+        return scored
+    return ws.memo("backtest", build).select(
+        "TransactionID", "isFraud", "avg_amt", "stddev_amt", "component_size", "probability")

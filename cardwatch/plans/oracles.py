@@ -515,3 +515,53 @@ actions AS (
 SELECT run_id, transaction_id, model, agent_action, label,
        CASE WHEN agent_action <> 'none' THEN (agent_action <> 'false positive') = (label = 1) END AS agrees
 FROM actions JOIN labels ON labels.TransactionID = transaction_id"""
+ROLLING_30_DAYS_SQL = _with(_SILVER, """
+SELECT TransactionID, count(*) OVER w AS prior_txn_count,
+       CAST(sum(CAST(TransactionAmt AS DECIMAL(28, 8))) OVER w AS DOUBLE) / nullif(count(*) OVER w, 0) AS prior_avg_amt,
+       stddev_samp(TransactionAmt) OVER w AS prior_stddev_amt
+FROM silver
+WINDOW w AS (PARTITION BY card1 ORDER BY TransactionDT RANGE BETWEEN 2592000 PRECEDING AND 1 PRECEDING)""")
+REVIEW_BACKLOG_SQL = """
+WITH entries AS (
+  SELECT DISTINCT decision_id, TransactionID, decided_at, CAST(decided_at AS DATE) AS day,
+         CASE lower(trim(decision)) WHEN 'approve as fraud' THEN 1 WHEN 'dismiss as false positive' THEN 0
+              WHEN 'pending' THEN -1 END AS label
+  FROM analyst_decisions WHERE label IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM entries),
+latest AS (
+  SELECT d.day, TransactionID, arg_max(e, (e.decided_at, e.decision_id)) AS e
+  FROM days d JOIN entries e ON e.day <= d.day GROUP BY ALL)
+SELECT day,
+       (SELECT count(*) FROM (SELECT min(day) AS first FROM entries GROUP BY TransactionID) WHERE first = d.day) AS opened,
+       (SELECT count(DISTINCT TransactionID) FROM entries e WHERE e.day = d.day AND label >= 0) AS decided,
+       (SELECT count(*) FROM latest l WHERE l.day = d.day AND e.label = -1) AS waiting,
+       (SELECT min(e.decided_at) FROM latest l WHERE l.day = d.day AND e.label = -1) AS waiting_since
+FROM days d"""
+_RISK_ROUNDS = ",".join(f"""
+around{i} AS (SELECT dst, avg(risk) AS risk FROM edges JOIN risk{i - 1} ON src = id GROUP BY dst),
+risk{i} AS (SELECT id, any_value(own) AS own, any_value(own) / 2 + avg(a.risk) / 2 AS risk
+            FROM risk{i - 1} JOIN edges ON src = id JOIN around{i} a USING (dst) GROUP BY id)""" for i in range(1, 13))
+LINKED_CARD_RISK_SQL = _with(_EDGES + """,
+labels AS (""" + DECISION_LABELS_SQL + """),
+fraud AS (SELECT DISTINCT 'card_' || CAST(card1 AS VARCHAR) AS id FROM silver JOIN labels USING (TransactionID) WHERE label = 1),
+risk0 AS (SELECT v.id, CAST(f.id IS NOT NULL AS DOUBLE) AS own, CAST(f.id IS NOT NULL AS DOUBLE) AS risk
+          FROM vertices v LEFT JOIN fraud f USING (id) WHERE v.id LIKE 'card%'),"""
+    + _RISK_ROUNDS, """
+SELECT CAST(substr(id, 6) AS BIGINT) AS card1, own = 1 AS confirmed, risk FROM risk12""")
+SERVING_INPUT_DRIFT_SQL = _with(_FEATURES + """,
+base AS (UNPIVOT (SELECT card1::DOUBLE AS card1, TransactionAmt, avg_amt, stddev_amt, component_size::DOUBLE AS component_size
+                  FROM features) ON COLUMNS(*) INTO NAME feature VALUE value),
+asked AS (
+  SELECT strftime(requested_at, '%Y-%m') AS month, card1::DOUBLE AS card1, TransactionAmt, avg_amt, stddev_amt,
+         component_size::DOUBLE AS component_size
+  FROM score_requests JOIN features USING (TransactionID)),
+own AS (FROM asked UNPIVOT INCLUDE NULLS (value FOR feature IN (card1, TransactionAmt, avg_amt, stddev_amt, component_size))),
+steps AS (
+  SELECT m.month, b.feature, round(b.value, 6) AS value, 1 AS base, 0 AS own FROM base b, (SELECT DISTINCT month FROM own) m
+  UNION ALL SELECT month, feature, round(value, 6), 0, 1 FROM own WHERE value IS NOT NULL),
+upto AS (
+  SELECT month, feature, sum(base) OVER w / sum(base) OVER g AS base, sum(own) OVER w / nullif(sum(own) OVER g, 0) AS own
+  FROM steps WINDOW w AS (PARTITION BY month, feature ORDER BY value), g AS (PARTITION BY month, feature))""", """
+SELECT month, feature, count(*) AS n_requests, count(*) FILTER (value IS NULL) / count(*) AS null_share,
+       (SELECT max(abs(u.base - u.own)) FROM upto u WHERE u.month = own.month AND u.feature = own.feature) AS drift
+FROM own GROUP BY month, feature""")

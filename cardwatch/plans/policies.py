@@ -48,6 +48,12 @@ def rolling_card_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.rolling_card_behavior(Workspace.of(spark, data_dir).silver())
 
 
+def rolling_behavior_windowed(spark: SparkSession, data_dir: str, seconds: int = 30 * 86_400) -> DataFrame:
+    """Statistics of the card's transactions in the 30 days before each one."""
+    return behavior.rolling_card_behavior(Workspace.of(spark, data_dir).silver(), seconds)
+
+
+
 def small_txn_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small charges completing a burst of three within ten minutes on a card."""
     return _bursts(Workspace.of(spark, data_dir))

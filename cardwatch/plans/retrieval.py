@@ -13,6 +13,7 @@ from cardwatch.plans.model import RISK_THRESHOLD, risk_flags, trained_model
 from cardwatch.plans.workspace import Workspace
 from cardwatch.session import materialize, scratch_path
 from cardwatch.sources import corpus as corp
+from cardwatch.sources.snapshots import SnapshotTable
 from cardwatch.sources.tables import write_csv
 
 
@@ -59,30 +60,39 @@ def index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return corp.index_changes(before, after)
 
 
-def build_policy_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the index from the earlier snapshot, then sync it with the current corpus.
+def sync_policy_index(index: SnapshotTable, corpus: DataFrame, encoder=None) -> DataFrame:
+    """Bring a stored index in step with ``corpus`` and return it.
 
-    Only inserted and updated documents are chunked and embedded again;
-    deleted ones leave the index. Returns the synced index.
+    Every chunk carries the hash of its document. Chunks whose document still
+    has that text are kept as they are, those of edited and deleted documents
+    go, and only new texts are cut and embedded.
     """
-    ws = Workspace.of(spark, data_dir)
-    before, after = _snapshots(ws)
-
-    def embed(docs: DataFrame) -> DataFrame:
-        chunks = corp.chunk_documents(docs).withColumn(
-            "chunk_id", corp.chunk_id(F.col("doc_name"), F.col("chunk_no")))
-        return retrieval.embed_text(chunks, "chunk_id", "chunk_text")
-
-    old_index = materialize(embed(before), "policy_index_before")
-    changes = materialize(corp.index_changes(before, after), "policy_index_changes")
-    touched = changes.select("doc_name")
-    kept = old_index.join(touched, "doc_name", "left_anti")
-    fresh = embed(after.join(changes.where(F.col("change") != "delete").select("doc_name"),
-                             "doc_name", "left_semi"))
-    synced = kept.unionByName(fresh.select(*kept.columns))
-    target = scratch_path(spark, "policy_index")
-    synced.write.parquet(target)
-    return spark.read.parquet(target)
+    live = corpus.select("doc_name", "chunk_text", F.sha2(F.coalesce("chunk_text", F.lit("")), 256).alias("doc_hash"))
+    stored = index.read()
+    new = live if stored is None else live.join(stored.select("doc_name", "doc_hash"), ["doc_name", "doc_hash"], "left_anti")
+    new = materialize(new, "new_documents")
+    chunks = corp.chunk_documents(new).withColumn("chunk_id", corp.chunk_id(F.col("doc_name"), F.col("chunk_no")))
+    fresh = retrieval.embed_text(chunks, "chunk_id", "chunk_text", encoder=encoder).join(
+        new.select("doc_name", "doc_hash"), "doc_name")
+    if stored is not None:
+        kept = stored.join(live.select("doc_name", "doc_hash"), ["doc_name", "doc_hash"], "left_semi")
+        fresh = kept.unionByName(fresh.select(*kept.columns))
+    index.overwrite(fresh)
+    return index.read()
+
+
+def build_policy_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Keep the vector index of policy documents and case notes between runs, in step with their table.
+
+    ``store`` is the folder that holds the index; without it a new one is taken. A
+    new index is first built from an earlier state of the documents and then
+    brought up to date, as a later run would do.
+    """
+    index = SnapshotTable(spark, store or scratch_path(spark, "policy_index"))
+    before, after = _snapshots(Workspace.of(spark, data_dir))
+    for corpus in [after] if index.versions() is not None else [before, after]:
+        result = sync_policy_index(index, corpus)
+    return result.drop("doc_hash")
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:

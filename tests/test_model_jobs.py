@@ -125,3 +125,15 @@ def test_cases_without_a_run_are_investigated(spark, medium_dir):
     assert results.where("agent_summary is null or verdict_match is null").isEmpty()
     total = retrieval.verdict_agreement(spark, medium_dir).first()
     assert total.total == results.count() and total.matches == results.where("verdict_match").count()
+
+
+def test_backtest_learns_from_the_past_only(spark, medium_dir):
+    rows = model_jobs.backtest_fraud_model(spark, medium_dir)
+    silver = Workspace.of(spark, medium_dir).silver()
+    start = silver.agg(F.max("TransactionDT")).first()[0] - 30 * 86_400
+    assert rows.count() == silver.where(F.col("TransactionDT") >= start).count()
+    assert rows.where("probability is null or probability < 0 or probability > 1 or component_size is null").isEmpty()
+    past = silver.where(F.col("TransactionDT") < start).select("card1").distinct()
+    new_cards = silver.join(past, "card1", "left_anti").select("TransactionID")
+    assert rows.join(new_cards, "TransactionID").where("avg_amt is not null or component_size <> 1").isEmpty()
+    assert metrics.roc_auc(rows.select(F.col("probability").alias("score"), "isFraud")).first().auc >= 0.55

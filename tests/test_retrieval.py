@@ -8,7 +8,9 @@ import os
 import numpy as np
 
 from cardwatch.operators import retrieval
+from cardwatch.plans import retrieval as job
 from cardwatch.sources import corpus
+from cardwatch.sources.snapshots import SnapshotTable
 
 
 def test_chunks_overlap_and_cover_the_last_word(spark):
@@ -91,3 +93,21 @@ def test_exact_search_is_the_same_in_small_tiles(spark, small_dir, monkeypatch):
     monkeypatch.setattr(retrieval, "TILE_ROWS", 120)
     chunked = sorted(retrieval.similarity_topk(emb).collect())
     assert whole == chunked
+
+
+def test_a_kept_index_embeds_only_changed_documents(spark, tmp_path):
+    embedded = spark.sparkContext.accumulator(0)
+
+    def encoder(texts):
+        embedded.add(len(texts))
+        return texts.map(lambda t: [float(len(t)), 1.0])
+
+    def sync(**bodies):
+        """Documents embedded by this run, and the index afterwards."""
+        before = embedded.value
+        corpus = spark.createDataFrame(list(bodies.items()), "doc_name string, chunk_text string")
+        index = job.sync_policy_index(SnapshotTable(spark, str(tmp_path / "index")), corpus, encoder)
+        return embedded.value - before, {r.doc_name: r.chunk_text for r in index.collect()}
+    assert sync(a="one", b="two", c="three", d="") == (3, {"a": "one", "b": "two", "c": "three"})
+    assert sync(a="one", b="two", c="three", d="") == (0, {"a": "one", "b": "two", "c": "three"})
+    assert sync(a="one", b="new", e="four") == (2, {"a": "one", "b": "new", "e": "four"})
