@@ -8,13 +8,16 @@ gives each its place in a dense vector of counts, and such vectors are summed
 as a tree. The second pass aligns the texts again and looks the counts up,
 comparing the pair stored at each place.
 
-Neither tokenizer has tokens that reach over a single space before a letter
-or digit, so texts are cut there and each distinct part is aligned once.
+Neither tokenizer has tokens that reach over a single space before other
+characters than white space, so texts are cut there and each distinct part is
+aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.llm.packing import PRE_TOKENS
 from cardwatch.llm.perfect_hash import PerfectHash
 from cardwatch.llm.words import text_blocks
 from cardwatch.session import data_path, materialize
@@ -40,12 +44,8 @@ REMEMBERED_BYTES = 8 << 20
 # Distinct pairs of counts that a task holds before it hands them on.
 HELD_PAIRS = 1_000_000
 
-_PART = re.compile(r"(?<=[^\s▁]) (?=[^\W_])")
-
-
-def parts_of(text: str) -> list[str]:
-    """A non-empty text with a space in front, cut where no token of either kind reaches over."""
-    return [" " + part for part in _PART.split(text)]
+# A space that always begins a new part, also in texts with runs of white space.
+_PART = re.compile(r"(?<=\S) (?=[^\W_])")
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -56,31 +56,67 @@ def byte_level_letters() -> dict[str, int]:
 
 
 class Tokenizers:
-    """A byte-level BPE tokenizer (A) and a SentencePiece model with byte fallback (B), with the bytes of all tokens."""
+    """A byte-level BPE tokenizer (A) and a SentencePiece model with byte fallback (B), with the bytes of all tokens.
+
+    A's merges are applied by tiktoken, which takes a token's id as its rank.
+    """
 
     def __init__(self, byte_bpe: bytes, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        import tokenizers
-        self.a = tokenizers.Tokenizer.from_str(byte_bpe.decode())
-        self.a.encode_special_tokens = True
+        import tiktoken
+        letters, model = byte_level_letters(), json.loads(byte_bpe)
+        ranks = {bytes([letters[c] for c in token]): i for token, i in model["model"]["vocab"].items()
+                 if i not in {t["id"] for t in model["added_tokens"]}}
+        self.a = tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = byte_level_letters()
-        special = {i: t.content.encode() for i, t in self.a.get_added_tokens_decoder().items()}
-        self.a_bytes = [special.get(i) or bytes(letters[c] for c in self.a.id_to_token(i))
-                        for i in range(self.a.get_vocab_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-
-    def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each part by both; none where joining their bytes does not give the part back."""
-        a = [e.ids for e in self.a.encode_batch(parts, add_special_tokens=False)]
-        b = self.b.encode([p[1:] for p in parts], num_threads=1)
-        for k, part in enumerate(parts):
-            raw = part.encode()
-            if b"".join([self.a_bytes[i] for i in a[k]]) != raw or b"".join([self.b_bytes[i] for i in b[k]]) != raw:
-                a[k], b[k] = [], []
-        return a, b
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                   for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (a_bytes, b_bytes))
+        self.b_letters, self.b_first = np.frombuffer(b"".join(b_bytes), np.uint8), np.cumsum(self.b_sizes) - self.b_sizes
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all parts by A and by B, and how many belong to each part.
+
+        None belong to a part that B does not give back byte for byte; A always does.
+        """
+        raw = [part.encode() for part in parts]
+        sizes = np.array([len(r) for r in raw])
+        # A's tokens end where parts do, so all parts are encoded as one text.
+        a = np.array(self.a.encode_ordinary("".join(parts)), np.int64)
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a_sizes[a]), np.cumsum(sizes)) + 1, prepend=0)
+        lists = self.b.encode([part[1:] for part in parts], num_threads=1)
+        n_b = np.array([len(ids) for ids in lists])
+        b = np.fromiter(itertools.chain.from_iterable(lists), np.int64, n_b.sum())
+
+        def of(which: np.ndarray, n: np.ndarray) -> np.ndarray:
+            return np.repeat(which, n)
+        owner = of(np.arange(len(parts)), n_b)
+        whole = np.bincount(owner, weights=self.b_sizes[b], minlength=len(parts)) == sizes
+        same = b[whole[owner]]
+        width = self.b_sizes[same]
+        spelled = self.b_letters[np.repeat(self.b_first[same] - np.cumsum(width) + width, width) + np.arange(width.sum())]
+        byte_of = of(np.arange(len(parts)), sizes)
+        byte_of = byte_of[whole[byte_of]]
+        text = np.frombuffer(b"".join(itertools.compress(raw, whole)), np.uint8)
+        whole[byte_of[text != spelled]] = False
+        return a[of(whole, n_a)], b[whole[owner]], n_a * whole, n_b * whole
+
+
+class _Numbered(dict):
+    """Numbers parts in the order in which they are first asked for; -1 for what a cut at every space must not give.
+
+    That is an empty part or one that begins with other white space. Parts that
+    were cut with care have the space in front.
+    """
+
+    def __missing__(self, key: str) -> int:
+        if not key or key[0] != " " and key[0].isspace():
+            return -1
+        self[key] = number = len(self)
+        return number
 
 
 @dataclass
@@ -104,89 +140,117 @@ class Aligner:
     """Aligns whole blocks of texts and remembers the distinct parts of texts.
 
     For each part it keeps the numbers of A tokens, B tokens, groups and links,
-    the sum of the links' counts and of those that are best for their A id, the
-    groups as text, and the linked pairs with how often each is linked. A pair
-    is the number ``A id * size of B's vocabulary + B id``.
+    the links that are best for their A id and the sum of all links' counts, the
+    groups as text if asked for, and the linked pairs with how often each is
+    linked. A pair is the number ``A id * size of B's vocabulary + B id``.
     """
 
-    def __init__(self, tokenizers: Tokenizers, counts: PairCounts | None = None):
-        self.tokenizers, self.counts = tokenizers, counts
-        self.n_b = len(tokenizers.b_bytes)
-        self.a_sizes = np.array([len(t) for t in tokenizers.a_bytes])
-        self.b_sizes = np.array([len(t) for t in tokenizers.b_bytes])
+    def __init__(self, tokenizers: Tokenizers, counts: PairCounts | None = None, with_texts: bool = True):
+        self.tokenizers, self.counts, self.with_texts = tokenizers, counts, with_texts
+        n_a, self.n_b = len(tokenizers.a_sizes), len(tokenizers.b_sizes)
+        self.all_pairs = n_a * self.n_b
         # An id as text, with what follows it inside and at the end of its side of a group.
-        self.a_texts = np.array([[f"{i}," for i in range(len(self.a_sizes))],
-                                 [f"{i}|" for i in range(len(self.a_sizes))]], object)
+        self.a_texts = np.array([[f"{i}," for i in range(n_a)], [f"{i}|" for i in range(n_a)]], object)
         self.b_texts = np.array([[f"{i}," for i in range(self.n_b)], [f"{i};" for i in range(self.n_b)]], object)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbered()
         self.bytes = 0
         self.numbers = np.zeros((0, 6), np.int64)
         self.texts: list[str] = []
-        self.pairs: list[np.ndarray] = []
-        self.times: list[np.ndarray] = []
+        self.pairs = self.times = np.zeros(0, np.int64)
+        self.first = np.zeros(1, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        a_ids, b_ids = self.tokenizers.encode(parts)
-        n_a, n_b = np.array([len(x) for x in a_ids]), np.array([len(x) for x in b_ids])
-        a, b = np.concatenate(a_ids).astype(np.int64), np.concatenate(b_ids).astype(np.int64)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
-        upto_a, upto_b = np.cumsum(n_a), np.cumsum(n_b)
-        part = np.searchsorted(upto_a, np.searchsorted(a_group, np.arange(len(ends))), side="right")
-
-        a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        texts = np.concatenate([self.a_texts[a_last.astype(int), a], self.b_texts[b_last.astype(int), b]])[order].tolist()
-        cuts = [0, *(upto_a + upto_b).tolist()]
-        self.texts += ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
+        a, b, n_a, n_b = self.tokenizers.encode(parts)
+        a_ends, b_ends = np.cumsum(self.tokenizers.a_sizes[a]), np.cumsum(self.tokenizers.b_sizes[b])
+        size = a_ends[-1] + 1 if len(a) else 1
+        both, in_b = np.zeros(size, bool), np.zeros(size, bool)
+        both[a_ends], in_b[b_ends] = True, True
+        both &= in_b
+        group = np.cumsum(both) - both
+        a_group, b_group, n_groups = group[a_ends], group[b_ends], int(both.sum())
+        upto_a = np.cumsum(n_a)
+        part = np.searchsorted(upto_a, np.searchsorted(a_group, np.arange(n_groups)), side="right")
+
+        if self.with_texts:
+            a_last, b_last = np.diff(a_group, append=-1) != 0, np.diff(b_group, append=-1) != 0
+            order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+            texts = np.concatenate([self.a_texts[a_last.astype(int), a], self.b_texts[b_last.astype(int), b]])[order].tolist()
+            cuts = [0, *(upto_a + np.cumsum(n_b)).tolist()]
+            self.texts += ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
 
         # Distinct ids of each group, as one token may be repeated very often in a long one.
         (a_key, a_times), (b_key, b_times) = (np.unique(group << 32 | ids, return_counts=True)
                                               for group, ids in ((a_group, a), (b_group, b)))
-        in_b = np.bincount(b_key >> 32, minlength=len(ends))
-        first_b, width = np.cumsum(in_b) - in_b, in_b[a_key >> 32]
-        left = np.repeat(np.arange(len(a_key)), width)
-        right = np.arange(len(left)) + np.repeat(first_b[a_key >> 32] - np.cumsum(width) + width, width)
+        width = np.bincount(b_key >> 32, minlength=n_groups)
+        left = np.repeat(np.arange(len(a_key)), width[a_key >> 32])
+        right = _ranges((np.cumsum(width) - width)[a_key >> 32], width[a_key >> 32])
         id_a = a_key[left] & 0xFFFFFFFF
         pairs, times = id_a * self.n_b + (b_key[right] & 0xFFFFFFFF), a_times[left] * b_times[right]
-        of_part = part[a_key[left] >> 32]
+        first = np.searchsorted(part[a_key[left] >> 32], np.arange(len(parts) + 1))
         counts = self.counts.of(pairs) if self.counts else np.zeros(len(pairs), np.int64)
         best = (counts == self.counts.highest[id_a]) if self.counts else np.zeros(len(pairs), bool)
-        totals = np.zeros((len(parts), 3), np.int64)
-        np.add.at(totals, of_part, np.stack([times, times * best, times * counts], axis=1))
         self.numbers = np.concatenate([self.numbers, np.column_stack(
-            [n_a, n_b, np.bincount(part, minlength=len(parts)), totals])])
-        cuts = np.searchsorted(of_part, np.arange(len(parts) + 1)).tolist()
-        self.pairs += [pairs[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
-        self.times += [times[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
-
-    def parts(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The numbers of every text's parts; none for an empty text or one that a tokenizer does not give back."""
+            [n_a, n_b, np.bincount(part, minlength=len(parts)),
+             _sums(np.stack([times, times * best, times * counts], axis=1), first)])])
+        self.first = np.concatenate([self.first, first[1:] + len(self.pairs)])
+        self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
+
+    def _numbers_of(self, text: str | None) -> list[int]:
+        # B gives a text's own "▁" back as a space, so such a text has no tokens.
+        if not text or "▁" in text:
+            return []
+        numbers = list(map(self.known.__getitem__, text.split(" ")))
+        return numbers if -1 not in numbers else [self.known[" " + part] for part in _PART.split(text)]
+
+    def parts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and part number of all parts of all texts, in their order.
+
+        Empty texts and those that a tokenizer does not give back have none.
+        """
         if self.bytes > REMEMBERED_BYTES:
             self._forget()
-        split = [parts_of(t) if t else [] for t in texts]
-        new = list(dict.fromkeys(p for parts in split for p in parts if p not in self.known))
+        before = len(self.known)
+        found = [self._numbers_of(text) for text in texts]
+        new = [part if part[0] == " " else " " + part for part in itertools.islice(self.known, before, None)]
         if new:
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.bytes += sum(map(len, new))
             self._learn(new)
-        whole = self.numbers[:, 0] > 0
-        found = [np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts)) for parts in split]
-        return [own if whole[own].all() else own[:0] for own in found]
+        row = np.repeat(np.arange(len(found)), [len(numbers) for numbers in found])
+        part = np.fromiter(itertools.chain.from_iterable(found), np.int64, len(row))
+        broken = np.zeros(len(found), bool)
+        broken[row[self.numbers[part, 0] == 0]] = True
+        return row[~broken[row]], part[~broken[row]]
+
+    def links(self, row: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The linked pairs of some parts, as ``row * all_pairs + pair``, and how often each is linked."""
+        width = self.first[part + 1] - self.first[part]
+        at = _ranges(self.first[part], width)
+        return np.repeat(row, width) * self.all_pairs + self.pairs[at], self.times[at]
+
+
+def _ranges(first: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The numbers ``first, first + 1, ...`` of every range, one range after another."""
+    return np.repeat(first - np.cumsum(width) + width, width) + np.arange(width.sum())
+
+
+def _sums(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Column sums of the rows between neighbouring cuts, as exact whole numbers."""
+    upto = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0)])
+    return upto[cuts[1:]] - upto[cuts[:-1]]
 
 
-def _with_aligner(docs: DataFrame, byte_bpe_file: str, piece_file: str, rows, schema: str, counts=None) -> DataFrame:
+def _with_aligner(docs: DataFrame, byte_bpe_file: str, piece_file: str, rows, schema: str, counts=None,
+                  with_texts: bool = True) -> DataFrame:
     """``docs`` through ``rows(aligner, batches)``, with the tokenizers' files sent along."""
     with open(byte_bpe_file, "rb") as a, open(piece_file, "rb") as b:
         shared = docs.sparkSession.sparkContext.broadcast((a.read(), b.read(), counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, counts = shared.value
-        return rows(Aligner(Tokenizers(a, b), counts), text_blocks(batches))
+        return rows(Aligner(Tokenizers(a, b), counts, with_texts), text_blocks(batches))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -200,11 +264,10 @@ def _pair_lists(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator
     """Linked pairs with the number of documents that hold them, added up within a task."""
     held = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        found = [np.unique(own) for own in aligner.parts(batch.column("text").to_pylist())]
-        lists = [np.unique(np.concatenate([aligner.pairs[k] for k in own])) for own in found if len(own)]
-        if lists:
-            pairs = np.concatenate(lists)
-            held = _added(np.concatenate([held[0], pairs]), np.concatenate([held[1], np.ones(len(pairs), np.int64)]))
+        row, part = aligner.parts(batch.column("text").to_pylist())
+        row, part = np.divmod(np.unique(row * len(aligner.known) + part), max(len(aligner.known), 1))
+        pairs = np.unique(aligner.links(row, part)[0]) % aligner.all_pairs
+        held = _added(np.concatenate([held[0], pairs]), np.concatenate([held[1], np.ones(len(pairs), np.int64)]))
         if len(held[0]) > HELD_PAIRS:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], ["pair", "docs"])
             held = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -248,7 +311,8 @@ def _dense_counts(lists: DataFrame, places: PerfectHash, pairs: np.ndarray, rows
 
 def pair_lists(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> DataFrame:
     """Linked pairs of all texts with document counts that are still to be added up: ``pair, docs``."""
-    return materialize(_with_aligner(docs, byte_bpe_file, piece_file, _pair_lists, "pair long, docs long"), "pair-lists")
+    return materialize(_with_aligner(docs, byte_bpe_file, piece_file, _pair_lists, "pair long, docs long",
+                                     with_texts=False), "pair-lists")
 
 
 def hashed_counts(lists: DataFrame, pairs: np.ndarray, n_a: int, n_b: int) -> PairCounts:
@@ -269,18 +333,17 @@ _LINKS = ", links array<struct<pair: long, times: long>>"
 def _document_rows(with_links: bool):
     def rows(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = aligner.parts(batch.column("text").to_pylist())
-            numbers = np.array([aligner.numbers[own].sum(axis=0) for own in found]).reshape(-1, len(NUMBERS))
-            groups = ["".join([aligner.texts[k] for k in own.tolist()])[:-1] for own in found]
-            columns = [batch.column("doc_id"), *(pa.array(c) for c in numbers.T),
+            row, part = aligner.parts(batch.column("text").to_pylist())
+            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1))
+            texts = [aligner.texts[k] for k in part.tolist()]
+            groups = ["".join(texts[i:j])[:-1] for i, j in zip(cuts, cuts[1:], strict=False)]
+            columns = [batch.column("doc_id"), *(pa.array(c) for c in _sums(aligner.numbers[part], cuts).T),
                        pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups])]
             names = ["doc_id", *NUMBERS, "groups_sha256"]
             if with_links:
-                links = [_added(*(np.concatenate([x[k] for k in own]) for x in (aligner.pairs, aligner.times)))
-                         if len(own) else (np.zeros(0, np.int64),) * 2 for own in found]
-                ends = np.cumsum([0, *(len(p) for p, _ in links)]).astype(np.int32)
-                both = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in zip(*links, strict=True)],
-                                                  ["pair", "times"])
+                pairs, times = _added(*aligner.links(row, part))
+                ends = np.searchsorted(pairs, np.arange(batch.num_rows + 1) * aligner.all_pairs).astype(np.int32)
+                both = pa.StructArray.from_arrays([pa.array(pairs % aligner.all_pairs), pa.array(times)], ["pair", "times"])
                 columns, names = [*columns, pa.ListArray.from_arrays(ends, both)], [*names, "links"]
             yield pa.RecordBatch.from_arrays(columns, names)
     return rows
@@ -298,7 +361,7 @@ def aligned_documents(docs: DataFrame, byte_bpe_file: str, piece_file: str,
     """
     with open(byte_bpe_file, "rb") as a, open(piece_file, "rb") as b:
         tokenizers = Tokenizers(a.read(), b.read())
-    n_a, n_b = len(tokenizers.a_bytes), len(tokenizers.b_bytes)
+    n_a, n_b = len(tokenizers.a_sizes), len(tokenizers.b_sizes)
     lists = pair_lists(docs, byte_bpe_file, piece_file)
     distinct = materialize(lists.select("pair").distinct(), "distinct-pairs")
     if distinct.count() <= broadcast_pairs:

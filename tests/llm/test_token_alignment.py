@@ -9,6 +9,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
+import tokenizers
 
 from cardwatch.llm import token_alignment
 from cardwatch.llm.perfect_hash import PerfectHash
@@ -20,17 +22,21 @@ TEXTS = [None, "", " ", "  \n\t x", "The cat sat.", "The cat sat.", "the cat  sa
 
 def brute_force(texts):
     """Encodes whole texts and tries every pair of tokens of each group."""
-    with open(FILES[0], "rb") as a, open(FILES[1], "rb") as b:
-        both = token_alignment.Tokenizers(a.read(), b.read())
+    a = tokenizers.Tokenizer.from_file(FILES[0])
+    a.encode_special_tokens = True
+    b = sentencepiece.SentencePieceProcessor(model_file=FILES[1])
+    letters = token_alignment.byte_level_letters()
+    names = ([bytes(letters[c] for c in a.id_to_token(i)) for i in range(a.get_vocab_size() - 1)],
+             [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
+              for i, p in enumerate(map(b.id_to_piece, range(b.vocab_size())))])
     docs = []
     for text in texts:
         groups = []
         if text:
-            sides = [both.a.encode(" " + text, add_special_tokens=False).ids, both.b.encode(text)]
-            raw = [b"".join(names[i] for i in ids) for ids, names in zip(sides, (both.a_bytes, both.b_bytes), strict=True)]
+            sides = [a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)]
+            raw = [b"".join(own[i] for i in ids) for ids, own in zip(sides, names, strict=True)]
             if raw == [(" " + text).encode()] * 2:
-                ends = [np.cumsum([len(names[i]) for i in ids]).tolist()
-                        for ids, names in zip(sides, (both.a_bytes, both.b_bytes), strict=True)]
+                ends = [np.cumsum([len(own[i]) for i in ids]).tolist() for ids, own in zip(sides, names, strict=True)]
                 begin = [0, 0]
                 for end in sorted(set(ends[0]) & set(ends[1])):
                     upto = [e.index(end) + 1 for e in ends]
@@ -56,7 +62,8 @@ def test_matches_trying_every_pair(spark, monkeypatch, broadcast_pairs):
     monkeypatch.setattr(token_alignment, "REMEMBERED_BYTES", 2000)
     rng = random.Random(3)
     words = ["over", "underlying", "Straße", "x1", "…", "don't", "re-use", "\n", "", "12345", "кот", "<s>"]
-    texts = TEXTS + [" ".join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(40)]
+    odd = ["a", " ", "\n", "\t", "'s", "é", "漢", "😀", "▁", "1", "_", "\x1c", "\x85", "\u2003", "\u200b", "\r", "<|endoftext|>"]
+    texts = TEXTS + ["".join(rng.choices(odd, k=rng.randint(1, 30))) for _ in range(300)] + [" ".join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
     got = token_alignment.aligned_documents(docs, *FILES, broadcast_pairs=broadcast_pairs)
     assert sorted(tuple(r) for r in got.collect()) == list(brute_force(texts))
