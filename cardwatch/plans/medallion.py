@@ -72,9 +72,8 @@ def order_chronologically(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     ordered = quality.order_chronologically(ws.table("txn_landing"))
     target = scratch_path(spark, "replay_export")
-    # Range partitions are written in order: part files follow seq.
-    (ordered.repartitionByRange("seq").sortWithinPartitions("seq")
-            .write.mode("overwrite").parquet(target))
+    # The numbered rows lie in sorted range partitions, so part files follow seq.
+    ordered.write.parquet(target)
     return spark.read.parquet(target)
 
 
