@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cardwatch.operators import investigation
+from cardwatch.operators.retrieval import embed_text
 from cardwatch.plans import features, retrieval
 
 
@@ -33,3 +35,36 @@ def test_agreement_rate(spark, small_dir):
     agg = retrieval.verdict_agreement(spark, small_dir).first()
     assert agg.total == len(ev)
     assert agg.matches == sum(1 for r in ev if r.verdict_match)
+
+
+def made_up_cases(spark):
+    """An outlier in a large group, an outlier alone, a large group alone, and neither; the limit itself is no outlier."""
+    rows = [(1, 10, 500.0, 50.0, 20.0, 90), (2, 11, 500.0, 50.0, 20.0, 1), (3, 10, 60.0, 50.0, 20.0, 90), (4, 11, 110.0, 50.0, 20.0, 1)]
+    feats = spark.createDataFrame(rows, "TransactionID long, card1 long, TransactionAmt double, avg_amt double, "
+                                        "stddev_amt double, component_size long")
+    graph = spark.createDataFrame([(10, "addr_7", 90)], "card1 long, component_id string, component_size long")
+    passages = spark.createDataFrame([("a", "Rings", "graph component rules"), ("b", "Amounts", "transaction amount rules")],
+                                     "chunk_id string, doc_name string, chunk_text string")
+    ids = feats.select(F.col("TransactionID").alias("transaction_id"))
+    return ids, feats, graph, embed_text(passages, "chunk_id", "chunk_text"), spark.createDataFrame([(50.0,)], "cutoff double")
+
+
+def test_one_case_per_verdict(spark):
+    out = {r.transaction_id: r for r in investigation.investigate(*made_up_cases(spark)).collect()}
+    assert {i: r.verdict for i, r in out.items()} == {1: "escalate", 2: "flag", 3: "flag", 4: "likely false positive"}
+    assert all(f"Recommended action: {r.verdict}" in r.summary for r in out.values())
+    assert "500.00" in out[1].summary and "90" in out[1].summary
+
+
+def test_a_prompt_holds_all_its_evidence(spark):
+    prompts = []
+
+    def write(rows):
+        prompts.extend(rows.collect())
+        return rows.select("transaction_id", F.lit("written elsewhere").alias("summary"))
+    out = investigation.investigate(*made_up_cases(spark), writer=write)
+    assert {r.summary for r in out.collect()} == {"written elsewhere"}
+    prompt = {r.transaction_id: r.prompt for r in prompts}[1]
+    for evidence in ("escalate, flag, likely false positive", "[Rings]: graph component rules", "[Amounts]: transaction amount rules",
+                     '"TransactionAmt":500.0', '"avg_amt":50.0', '"component_id":"addr_7"', '"component_size":90'):
+        assert evidence in prompt
