@@ -3,15 +3,17 @@
 Each rule looks at one property of a text and votes good, bad or abstains.
 Expectation-maximisation over the vote patterns of the whole corpus estimates
 how accurate each rule is, without labels, and a text's verdict is its
-posterior probability of being good. Everything
-on the rows runs as Spark SQL expressions; only the table of distinct vote
-patterns (at most three to the power of the number of rules) is collected.
+posterior probability of being good. Everything on the rows runs as Spark SQL
+expressions; only the table of distinct vote patterns (at most four to the
+power of the number of rules) is collected.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,11 @@ WORD = r"[^ \t\n\x0B\f\r]+"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-GOOD, BAD, ABSTAIN = 1, -1, 0
+ABSTAIN, GOOD, BAD, CLEARLY_BAD = range(4)
+# First belief: how often a rule votes good, bad and clearly bad on good texts and on junk.
+FIRST_RATES = ((0.98, 0.0195, 0.0005), (0.6, 0.2, 0.2))
+# Probability of a good text without a bad vote, with one, and with one that is clear.
+LONE = (0.99, 0.8, 0.05)
 
 
 def text_measures(text: Column) -> dict[str, Column]:
@@ -68,71 +74,95 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def rule_votes() -> dict[str, Column]:
-    """The rules over measured columns.
+    """The rules over measured columns: each votes good, bad or clearly bad, or abstains in between.
 
-    Each looks for one kind of junk and abstains without it: symbols,
-    punctuation, capitals, repeated phrases, repeated lines, few different
-    words, and very short or long words. None votes good: a vote that nearly
-    every text gets would outweigh the rest as its accuracy is estimated.
+    A rule looks at one property: symbols, punctuation, capitals, repeated
+    phrases, repeated lines, few different words, and very short or long words.
     """
-    def junk(share: Column, limit: float) -> Column:
-        return F.when(share > limit, BAD).otherwise(ABSTAIN)
+    def judge(value: Column, usual: float, limit: float, clear: float) -> Column:
+        return F.when(value > clear, CLEARLY_BAD).when(value > limit, BAD).when(value <= usual, GOOD).otherwise(ABSTAIN)
 
     words, chars = (F.greatest(F.col(c), F.lit(1)) for c in ("n_words", "word_chars"))
     length = F.col("word_chars") / words
     return {
-        "symbols": junk(F.col("n_symbols") / words, 0.1),
-        "punctuation": junk(F.col("n_marks") / chars, 0.08),
-        "capitals": junk(F.col("n_upper") / chars, 0.3),
-        "repeats": junk(F.col("n_repeat_words") / words, 0.3),
-        "lines": junk(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.3),
-        "variety": F.when(words < 20, ABSTAIN).otherwise(junk(1 - F.col("n_distinct") / words, 0.8)),
-        "word_length": F.when((length < 2) | (length > 14), BAD).otherwise(ABSTAIN),
+        "symbols": judge(F.col("n_symbols") / words, 0.01, 0.1, 0.3),
+        "punctuation": judge(F.col("n_marks") / chars, 0.05, 0.08, 0.2),
+        "capitals": judge(F.col("n_upper") / chars, 0.06, 0.3, 0.6),
+        "repeats": judge(F.col("n_repeat_words") / words, 0.1, 0.3, 0.6),
+        "lines": judge(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.1, 0.3, 0.6),
+        "variety": F.when(words < 20, ABSTAIN).otherwise(judge(1 - F.col("n_distinct") / words, 0.6, 0.8, 0.9)),
+        # Scripts without spaces have long words too, so length alone is hardly ever clear.
+        "word_length": F.when(length < 2, BAD).otherwise(judge(length, 8, 14, 100)),
     }
 
 
-def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], good: float, rounds: int = 50) -> list[float]:
-    """Expectation-maximisation over ``(votes, number of texts)`` rows.
+@dataclass
+class VoteModel:
+    """The share of good texts, and how often each rule casts each vote on good texts (0) and on junk (1).
 
-    Returns each rule's accuracy: the probability that a vote it casts is
-    right, given the share ``good`` of good texts. Abstaining says nothing. The estimate
-    starts at 19 right votes in 20, and that belief keeps the weight of half the
-    rule's votes, so a rule that no other rule overlaps stays near it.
+    A lone bad vote has no other to be checked against. It keeps the first
+    belief (``LONE``): a bad vote is mostly a false alarm, a clearly bad one is
+    right. A text without bad votes is good.
     """
-    accuracy = [0.95] * len(patterns[0][0] if patterns else ())
-    for _ in range(rounds):
-        p = [_probability(good, accuracy, votes) for votes, _ in patterns]
-        for r in range(len(accuracy)):
-            cast = [(x if votes[r] == GOOD else 1 - x, c) for x, (votes, c) in zip(p, patterns, strict=True)
-                    if votes[r] != ABSTAIN]
-            total = sum(c for _, c in cast)
-            accuracy[r] = min((sum(x * c for x, c in cast) + 0.95 * (total / 2 + 1)) / (1.5 * total + 1), 0.999)
-    return accuracy
-
-
-def _probability(good: float, accuracy: list[float], votes: tuple[int, ...]) -> float:
-    odds = math.log(good / (1 - good)) + sum(v * math.log(a / (1 - a)) for a, v in zip(accuracy, votes, strict=True))
-    return 1 / (1 + math.exp(-odds))
 
-
-def quality_posterior(docs: DataFrame, text: str = "text", good_share: float = 0.8) -> DataFrame:
+    good_share: float
+    rates: np.ndarray
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """Probability of a good text for each row of votes."""
+        rules = np.arange(votes.shape[1])
+        odds = np.log(self.rates[1, rules, votes] / self.rates[0, rules, votes]).sum(1)
+        learned = 1 / (1 + np.exp(np.clip(odds, -500, 500)) * (1 - self.good_share) / self.good_share)
+        clear = (votes == CLEARLY_BAD).any(1)
+        return np.choose(np.minimum((votes >= BAD).sum(1), 2),
+                         [np.full(len(votes), LONE[0]), np.where(clear, LONE[2], LONE[1]), learned])
+
+    def accuracies(self) -> np.ndarray:
+        """How likely each rule is right when it votes, for good texts and junk alike."""
+        return (self.rates[0, :, GOOD] + self.rates[1, :, BAD:].sum(1)) / 2
+
+    def p_good(self, votes: list[Column]) -> Column:
+        """:meth:`posterior` as an expression over vote columns."""
+        logs = np.log(self.rates[1] / self.rates[0])
+        odds = sum((F.array(*map(F.lit, own.tolist()))[vote] for own, vote in zip(logs, votes, strict=True)),
+                   F.lit(math.log((1 - self.good_share) / self.good_share)))
+        n_bad = sum(((vote >= BAD).cast("int") for vote in votes), F.lit(0))
+        return (F.when(n_bad == 0, LONE[0]).when(n_bad > 1, 1 / (1 + F.exp(odds)))
+                .when(F.greatest(*votes) == CLEARLY_BAD, LONE[2]).otherwise(LONE[1]))
+
+
+def estimate_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> VoteModel:
+    """Expectation-maximisation over distinct rows of votes and how many texts have each.
+
+    Learns the share of good texts and every rule's rates of votes. Abstaining
+    says nothing. No rule gets to be less accurate than a guess: it votes bad
+    on junk at least as often as on good texts.
+    """
+    model = VoteModel(0.9, np.repeat(np.array([[1, *FIRST_RATES[0]], [1, *FIRST_RATES[1]]])[:, None], votes.shape[1], 1))
+    for _ in range(rounds):
+        good = model.posterior(votes)
+        weight = np.stack([good, 1 - good]) * counts
+        cast = np.stack([weight @ (votes == v) for v in (GOOD, BAD, CLEARLY_BAD)], axis=2) + np.array(FIRST_RATES)[:, None]
+        rates = cast / cast.sum(2, keepdims=True)
+        guess = rates[1, :, 0] > rates[0, :, 0]
+        rates[:, guess] = rates[:, guess].mean(0)
+        total = weight.sum(1) + [0.9, 0.1]
+        model = VoteModel(total[0] / total.sum(), np.concatenate([np.ones((2, votes.shape[1], 1)), rates], axis=2))
+    return model
+
+
+def quality_posterior(docs: DataFrame, text: str = "text") -> DataFrame:
     """Measures of each row and ``p_good``, the probability that the rules' votes come from a good text.
 
-    Returns the columns of ``docs`` but the text, and those two kinds. A null text is an empty one. Column names of the measures must be free in
-    ``docs``. Accuracies are learned from all rows; ``good_share`` is the
-    share of good texts to expect, which votes of junk alone cannot tell.
+    Returns the columns of ``docs`` but the text, and those two kinds. A null
+    text is an empty one. Column names of the measures must be free in
+    ``docs``. The votes' weights are learned from all rows.
     """
-    votes = rule_votes()
+    rules = rule_votes()
     scored = materialize(measured(docs, text).drop(text), "text-measures")
-    patterns = materialize(scored.select(*(v.alias(k) for k, v in votes.items())).groupBy(*votes).count(),
-                           "vote-patterns")
-    # Without any rows there are no patterns, and nothing to weigh.
-    accuracy = (estimate_accuracies([(tuple(r[:-1]), r[-1]) for r in sorted(patterns.collect())], good_share)
-                or [0.5] * len(votes))
-    odds = F.lit(math.log(good_share / (1 - good_share)))
-    for vote, a in zip(votes.values(), accuracy, strict=True):
-        odds = odds + vote * math.log(a / (1 - a))
-    return scored.withColumn("p_good", 1 / (1 + F.exp(-odds)))
+    patterns = scored.select(*(v.alias(k) for k, v in rules.items())).groupBy(*rules).count().collect()
+    table = np.array(sorted(tuple(r) for r in patterns), np.int64).reshape(-1, len(rules) + 1)
+    return scored.withColumn("p_good", estimate_votes(table[:, :-1], table[:, -1]).p_good(list(rules.values())))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

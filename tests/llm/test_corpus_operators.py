@@ -242,6 +242,30 @@ def test_quality_rules_measures_and_verdicts(spark):
     assert rows[8].p_good < 0.5 < rows[20].p_good
 
 
+def test_quality_rules_weigh_single_votes(spark):
+    refrains = "\n".join(" ".join(prose(s, 20)) + "\nand so on" * (s % 5 > 0) for s in range(8))
+    texts = [refrains, " ".join(prose(1)).upper(), " ".join(prose(2)) + " $$" * 50]
+    docs = documents(spark, texts + [" ".join(w + "###" for w in prose(s)) for s in range(30)]
+                     + [" ".join(prose(s)) for s in range(200)])
+    votes = quality_rules.rule_votes()
+    rows = quality_rules.quality_posterior(docs).select("*", F.array(*votes.values()).alias("v")).orderBy("doc_id").collect()
+    bad = [sum(v in (quality_rules.BAD, quality_rules.CLEARLY_BAD) for v in r.v) for r in rows]
+    assert bad[:2] == [1, 1]                                  # each is seen by one rule alone
+    assert rows[0].p_good > 0.5 > max(r.p_good for r in rows[1:33])
+    assert min(r.p_good for r in rows[33:]) > 0.5
+
+
+def test_vote_accuracies_are_learned_from_overlap():
+    good, bad, clear = quality_rules.GOOD, quality_rules.BAD, quality_rules.CLEARLY_BAD
+    votes = np.array([[good] * 4, [bad, good, good, good], [good, clear, good, good], [good, good, bad, bad]])
+    counts = np.array([9000, 50, 50, 600])
+    model = quality_rules.estimate_votes(votes, counts)
+    p = model.posterior(votes)
+    assert p[0] > 0.9 and p[1] > 0.5 and p[2] < 0.5 and p[3] < 0.5
+    assert model.accuracies().min() >= 0.5 and model.accuracies()[2] > 0.9
+    assert model.good_share == pytest.approx((9000 * 0.99 + 50 * 0.8 + 50 * 0.05) / 9700, abs=0.001)
+
+
 @pytest.mark.parametrize("budget", [40, 2048])
 def test_chat_windows_read_back(spark, budget):
     # Chat turns made up for this test, with another template's control strings.
