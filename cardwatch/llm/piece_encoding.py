@@ -11,11 +11,11 @@ before it if only those two are merged.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,16 +172,17 @@ class PieceCodec:
         return letters.tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(model: bytes) -> PieceCodec:
-    """One codec for all tasks of a Python worker, so that they share the words it remembers."""
-    return PieceCodec(model)
+def _codec(model: Broadcast) -> PieceCodec:
+    """One codec for all tasks of a Python worker: it hangs on the model they share, with the words it remembers."""
+    if not hasattr(model, "codec"):
+        model.codec = PieceCodec(model.value)
+    return model.codec
 
 
 def _codec_rows(docs: DataFrame, model_file: str, rows, schema: str) -> DataFrame:
     with open(model_file, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    return docs.mapInArrow(lambda batches: rows(_codec(model.value), batches), schema)
+    return docs.mapInArrow(lambda batches: rows(_codec(model), batches), schema)
 
 
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
