@@ -9,10 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators import behavior, graph, metrics
+from cardwatch.operators import behavior, explain, graph, metrics
 from cardwatch.operators import features as feat
 from cardwatch.operators import model as mdl
 from cardwatch.plans.workspace import ENRICHMENT_ROUNDS, Workspace
+from cardwatch.schemas import MODEL_INPUTS
 from cardwatch.session import materialize, scratch_path
 
 # Scores above this probability are sent to investigation.
@@ -114,6 +115,16 @@ def risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
             ws.table("score_requests").select("request_id", "requested_at"), "request_id"), RISK_THRESHOLD))
 
 
+def explain_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model input raised or lowered the score of every flagged transaction, against the training rows."""
+    ws = Workspace.of(spark, data_dir)
+    trained = ws.memo("training_rows", lambda: feat.training_set(
+        _split(ws).where("split = 'train'").select("TransactionID", "isFraud"), ws.features()))
+    flagged = risk_flags(spark, data_dir).select("TransactionID", "probability").join(
+        ws.features().select("TransactionID", *MODEL_INPUTS), "TransactionID")
+    return explain.explain_scores(flagged, trained, PipelineModel.load(trained_model(spark, data_dir).path)).drop(*MODEL_INPUTS)
+
+
 def score_requests_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every logged request by looking its id up in the feature table."""
     ws = Workspace.of(spark, data_dir)

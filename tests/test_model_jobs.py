@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
@@ -137,3 +138,11 @@ def test_backtest_learns_from_the_past_only(spark, medium_dir):
     new_cards = silver.join(past, "card1", "left_anti").select("TransactionID")
     assert rows.join(new_cards, "TransactionID").where("avg_amt is not null or component_size <> 1").isEmpty()
     assert metrics.roc_auc(rows.select(F.col("probability").alias("score"), "isFraud")).first().auc >= 0.55
+
+
+def test_explained_flags_add_up_to_their_scores(spark, small_dir):
+    rows = model_jobs.explain_risk_flags(spark, small_dir).collect()
+    assert rows and len(rows) == model_jobs.risk_flags(spark, small_dir).count() and len({r.base for r in rows}) == 1
+    for r in rows:
+        total = r.base + r.by_card1 + r.by_TransactionAmt + r.by_avg_amt + r.by_stddev_amt + r.by_component_size
+        assert total == pytest.approx(math.log(r.probability / (1 - r.probability)), abs=1e-9)
