@@ -55,6 +55,18 @@ def test_model_learns_signal_and_reloads(spark, tmp_path):
     assert all(0.0 <= r.probability <= 1.0 for r in scored.collect())
 
 
+def test_equal_training_rows_count_as_one_with_their_weight(spark):
+    rows = [(i, 1000 + i % 13, float(i * i % 29), 40.0, None if i % 7 == 0 else 10.0 + i % 3, 1 + i % 5,
+             int(i * i % 29 > 20 and i % 4 > 0)) for i in range(900)]
+    df = spark.createDataFrame(rows, "TransactionID long, card1 long, TransactionAmt double, avg_amt double, "
+                                     "stddev_amt double, component_size long, isFraud int")
+    weights = spark.createDataFrame([(0, 0.7), (1, 1.9)], "isFraud int, weight double")
+    grouped, single = ({r.TransactionID: r.probability for r in model.predict_proba(model.train_model(
+        df, weights, group_above=above, trees=4, depth=3, rate=0.3), df).collect()} for above in (0, 900))
+    assert len(set(single.values())) > 4
+    assert all(abs(grouped[i] - p) < 1e-9 for i, p in single.items())
+
+
 def test_unknown_and_null_ids_score_null(spark):
     rows = [(i, 1000, 10.0 * i, 40.0, 5.0, 1, i % 2) for i in range(40)]
     feats = spark.createDataFrame(rows, "TransactionID long, card1 long, TransactionAmt double, "
