@@ -44,6 +44,24 @@ def test_long_chain_converges_and_twelve_rounds_do_not(spark):
     assert labels == sorted(labels, reverse=True)
 
 
+def test_rounds_send_only_changed_labels_until_nothing_changes(spark, monkeypatch):
+    edges = symmetric(spark, [("addr_1", "card_1"), ("addr_2", "card_1"), ("addr_2", "card_2"), ("addr_3", "card_3")])
+    one_round, sent = graph.propagate_labels, []
+
+    def counted(edges, labels, news=None):
+        everything = one_round(edges, labels)
+        sent.append((labels if news is None else news).count())
+        result = one_round(edges, labels, news)
+        assert sorted(result.collect()) == sorted(everything.collect())
+        return result
+
+    monkeypatch.setattr(graph, "propagate_labels", counted)
+    trace = [(r.distinct_labels, r.changed_vertices) for r in graph.convergence_trace(edges, 12).orderBy("round").collect()]
+    # addr_1 reaches card_1, addr_2 and card_2 in one round each.
+    assert trace == [(3, 3), (3, 1), (2, 1)] + [(2, 0)] * 9
+    assert sent == [6, 3, 1, 1]
+
+
 def test_labels_compare_by_code_point(spark):
     edges = symmetric(spark, [("addr_99", "card_1"), ("addr_100", "card_1"),
                               ("email_a", "card_2"), ("addr_99", "card_2")])
