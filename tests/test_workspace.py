@@ -24,3 +24,16 @@ def test_epochs_before_and_after_the_first_write(spark, tmp_path):
     assert read_epochs(spark, root) is None
     write_epoch(spark.range(3), root, 0)
     assert read_epochs(spark, root).count() == 3
+
+
+def test_features_and_labels_do_not_write_whole_transactions_again(spark, small_dir, monkeypatch):
+    written = []
+
+    def noted(ws, name, build, memo=Workspace.memo):
+        written.append(name)
+        return memo(ws, name, build)
+
+    monkeypatch.setattr(Workspace, "memo", noted)
+    ws = Workspace(spark, small_dir)
+    assert ws.features().count() == ws.labels().count() == ws.enriched().count()
+    assert written.index("features") < written.index("labels") < written.index("enriched")
