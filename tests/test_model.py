@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cardwatch.operators import metrics, model
+from cardwatch.operators import boosting, metrics, model
 
 
 def labelled(spark, n_pos=37, n_neg=463):
@@ -67,6 +67,23 @@ def test_equal_training_rows_count_as_one_with_their_weight(spark):
     assert all(abs(grouped[i] - p) < 1e-9 for i, p in single.items())
 
 
+def test_trees_share_one_job_and_do_not_depend_on_tasks(spark, monkeypatch):
+    rows = [(i % 7, i % 11, float(i % 13 >= i % 7 + i % 11), float(i % 13 < i % 7 + i % 11)) for i in range(600)]
+    df = spark.createDataFrame(rows, "a int, b int, weight_0 double, weight_1 double")
+    results, tracker = [], spark.sparkContext.statusTracker()
+    for task_rows, trees in ((1000, 12), (250, 12), (250, 3)):
+        monkeypatch.setattr(boosting, "TASK_ROWS", task_rows)
+        group = f"{task_rows} rows, {trees} trees"
+        spark.sparkContext.setJobGroup(group, group)
+        grown = boosting.boost_trees(df, len(rows), ["a", "b"], [[0.5 + i for i in range(10)]] * 2, trees=trees, depth=3)
+        jobs = len(tracker.getJobIdsForGroup(group))
+        results.append((jobs, {(r.a, r.b): r.probability for r in grown.transform(df).collect()}))
+    spark.sparkContext.setJobGroup("", "")
+    (_, one), (jobs, several), (fewer_jobs, _) = results
+    assert jobs == fewer_jobs and len(set(one.values())) > 4
+    assert all(abs(several[k] - p) < 1e-9 for k, p in one.items())
+
+
 def test_unknown_and_null_ids_score_null(spark):
     rows = [(i, 1000, 10.0 * i, 40.0, 5.0, 1, i % 2) for i in range(40)]
     feats = spark.createDataFrame(rows, "TransactionID long, card1 long, TransactionAmt double, "
