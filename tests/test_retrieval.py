@@ -95,6 +95,18 @@ def test_exact_search_is_the_same_in_small_tiles(spark, small_dir, monkeypatch):
     assert whole == chunked
 
 
+def test_best_hits_keep_order_among_copies_and_zero_vectors():
+    rng = np.random.default_rng(5)
+    mat = retrieval._unit_rows(np.vstack([rng.standard_normal((40, 8))] * 3 + [np.zeros((2, 8))]))
+    ids = rng.permutation(len(mat))
+    for undefined in (np.nan, 0.0):
+        rows, hits, sims = retrieval._best_hits(mat, mat, ids, ids[:, None] == ids, 3, undefined)
+        exact = np.nan_to_num(retrieval._dots(mat, mat), nan=undefined)
+        expected = [(r, h) for r in range(len(mat)) for h in sorted(
+            (h for h in range(len(mat)) if h != r and not np.isnan(exact[r, h])), key=lambda h: (-round(exact[r, h], 6), ids[h]))[:3]]
+        assert list(zip(rows.tolist(), hits.tolist())) == expected and (sims == exact[rows, hits]).all()
+
+
 def test_a_kept_index_embeds_only_changed_documents(spark, tmp_path):
     embedded = spark.sparkContext.accumulator(0)
 
